@@ -12,21 +12,21 @@ word at a time and repeated words are looked up.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from functools import cached_property, lru_cache
+from struct import pack
 
-import ahocorasick
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 from sentencepiece import sentencepiece_model_pb2
 
-from pregao.llm.batches import map_lists
+from pregao.llm.batches import list_udf
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Words whose ids a worker remembers; it starts afresh beyond this number.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
+#: Room for a piece's id in the key of a pair.
+PIECE_BITS = 24
 
 
 class PieceModel:
@@ -40,6 +40,7 @@ class PieceModel:
             raise ValueError("expected a merge-type model with byte fallback and identity normalization")
         self.kinds = [p.type for p in proto.pieces]
         self.names = [p.piece for p in proto.pieces]
+        self.lengths = [len(n) for n in self.names]
         self.begin, self.end = trainer.bos_id, trainer.eos_id
         self.bytes_at = next(i for i, k in enumerate(self.kinds) if k == BYTE)
         #: The runs of space marks merge last and from the left, whatever their length.
@@ -47,19 +48,33 @@ class PieceModel:
                      if self.kinds[i] == NORMAL and n == MARK * len(n)}
         self.ids = {n: i for i, n in enumerate(self.names) if self.kinds[i] == NORMAL and n.strip(MARK) or n == MARK}
         self.rank = {n: -proto.pieces[i].score for n, i in self.ids.items()}
+        self.characters = {n for n in self.ids if len(n) == 1}
         self.words: dict[str, bytes] = {}
         self.splits: dict[str, tuple[str, str] | None] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.steps: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self.fits: dict[int, bool] = {}
 
     @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        """Finds every piece that ends at each character and is its own encoding."""
-        found = ahocorasick.Automaton()
-        for name in self.ids:
-            if len(name) == 1 or self.parts(name):
-                found.add_word(name, name)
-        found.make_automaton()
-        return found
+    def starts(self) -> set[str]:
+        """The states of the automaton: every beginning of a piece."""
+        return {name[:k] for name in self.ids for k in range(1, len(name) + 1)}
+
+    def step(self, read: str) -> tuple[str, list[tuple[int, int]]]:
+        """From a state and the character after it: the next state, and the pieces that end there.
+
+        The next state is the longest end of ``read`` with which a piece begins.
+        Pieces are given by length and id, longest first, without those that are
+        not their own encoding.
+        """
+        key = read
+        while read not in self.starts:
+            read = read[1:]
+        ends = (read[k:] for k in range(len(read)))
+        found = [(len(e), self.ids[e]) for e in ends if e in self.ids and (len(e) == 1 or self.parts(e))]
+        if len(self.steps) > REMEMBERED:
+            self.steps.clear()
+        self.steps[key] = read, found
+        return read, found
 
     def parts(self, name: str) -> tuple[str, str] | None:
         """The two pieces whose merge made ``name``; none if merging never yields it."""
@@ -82,17 +97,9 @@ class PieceModel:
         """Whether the two pieces stay apart when their joined text is encoded.
 
         Going back through the merges, latest first, no pair across the border
-        may have a merge that comes before those that built its two sides.
+        may have a merge that comes before those that built its two sides.  Of
+        equal merges the left one comes first.
         """
-        key = (left, right)
-        known = self.fits.get(key)
-        if known is None:
-            if len(self.fits) > 4 * REMEMBERED:
-                self.fits.clear()
-            known = self.fits[key] = self._apart(left, right)
-        return known
-
-    def _apart(self, left: str, right: str) -> bool:
         limit, later_left = float("inf"), False
         while True:
             joined = self.rank.get(left + right, float("inf"))
@@ -102,33 +109,47 @@ class PieceModel:
             b = self.rank[right] if len(right) > 1 else -1.0
             if a < 0 and b < 0:
                 return True
-            if a > b or a == b:
+            if a > b:
                 limit, later_left = a, False
                 left = self.parts(left)[1]
             else:
                 limit, later_left = b, True
                 right = self.parts(right)[0]
 
-    def last_pieces(self, word: str) -> list[str]:
-        """The last piece of every prefix of ``word``, all of whose characters are pieces."""
-        last: list[str] = [""] * len(word)
-        for end, name in self.automaton.iter(word):
-            start = end - len(name)
-            if not last[end] and (start < 0 or self.may_follow(last[start], name)):
-                last[end] = name
+    def last_pieces(self, word: str) -> list[int]:
+        """Id of the last piece of every prefix of ``word``, the empty one included (-1).
+
+        All characters of ``word`` must be pieces themselves.
+        """
+        last, state, steps, fits = [-1], "", self.steps, self.fits
+        for end, character in enumerate(word, 1):
+            state, found = steps.get(state + character) or self.step(state + character)
+            for length, piece in found:
+                before = last[end - length]
+                pair = before << PIECE_BITS | piece
+                fit = fits.get(pair)
+                if fit is None:
+                    if len(fits) > 4 * REMEMBERED:
+                        fits.clear()
+                    fit = fits[pair] = before < 0 or self.may_follow(self.names[before], self.names[piece])
+                if fit:
+                    last.append(piece)
+                    break
         return last
 
     def _encode_known(self, word: str) -> list[int]:
-        last, ids, at = self.last_pieces(word), [], len(word) - 1
-        while at >= 0:
-            ids.append(self.ids[last[at]])
-            at -= len(last[at])
+        last, ids, at = self.last_pieces(word), [], len(word)
+        while at:
+            ids.append(last[at])
+            at -= self.lengths[last[at]]
         return ids[::-1]
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a run of space marks followed by other characters."""
         body = word.lstrip(MARK)
         marks, ids, known = len(word) - len(body), [], MARK if len(body) < len(word) else ""
+        if self.characters.issuperset(body):
+            known, body = known + body, ""
         for c in body:
             if c in self.ids:
                 known += c
@@ -158,7 +179,8 @@ class PieceModel:
                 if ids is None:
                     if len(known) >= REMEMBERED:
                         known.clear()
-                    ids = b"".join(i.to_bytes(4, "little") for i in self.encode_word(word))
+                    found = self.encode_word(word)
+                    ids = pack(f"<{len(found)}I", *found)
                     if len(word) < 64:
                         known[word] = ids
                 packed.append(ids)
@@ -185,50 +207,20 @@ def _model(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
 
 
-def encode_documents(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``ids`` (packed unsigned 32-bit integers) and ``n_tokens`` of every text.
+def encoded(text: Column, model_file: str) -> Column:
+    """Ids of each text with begin and end, as packed unsigned 32-bit integers.
 
-    A null text counts as empty: it has the begin and end ids only.  Repeated
-    rows are encoded each.  The model file is read where the job starts; its
-    half a megabyte goes to the executors with the task.
+    A null text counts as empty: it has the begin and end ids only.  The model
+    file is read where the job starts; its half a megabyte goes out with the task.
     """
     serialized = _read(model_file)
-
-    def encode(keys, texts):
-        packed = [_model(serialized).encode_packed(t or "") for t in texts]
-        return {"key": keys, "ids": packed, "n_tokens": [len(p) // 4 for p in packed]}
-
-    return map_lists(docs.select(F.col(key), F.col(text)),
-                     f"key {docs.schema[key].dataType.simpleString()}, ids binary, n_tokens long",
-                     encode).withColumnRenamed("key", key)
+    return list_udf(lambda texts: [_model(serialized).encode_packed(t or "") for t in texts], "binary")(text)
 
 
-def decode_documents(encoded: DataFrame, model_file: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``key`` and the decoded ``text`` of packed ids; null ids give an empty text."""
+def decoded(ids: Column, model_file: str) -> Column:
+    """The text of packed ids; null ids give an empty text."""
     serialized = _read(model_file)
-
-    def decode(keys, packed):
-        return {"key": keys, "text": [_model(serialized).decode_packed(p or b"") for p in packed]}
-
-    return map_lists(encoded.select(F.col(key), F.col(ids)),
-                     f"key {encoded.schema[key].dataType.simpleString()}, text string",
-                     decode).withColumnRenamed("key", key)
-
-
-def round_trip_digests(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode and decode every text and keep digests of both: ids and decoded text."""
-    serialized = _read(model_file)
-
-    def digest(keys, texts):
-        model = _model(serialized)
-        packed = [model.encode_packed(t or "") for t in texts]
-        return {"key": keys, "n_tokens": [len(p) // 4 for p in packed],
-                "ids_sha256": [hashlib.sha256(p).hexdigest() for p in packed],
-                "decoded_sha256": [hashlib.sha256(model.decode_packed(p).encode()).hexdigest() for p in packed]}
-
-    return map_lists(docs.select(F.col(key), F.col(text)),
-                     f"key {docs.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string",
-                     digest).withColumnRenamed("key", key)
+    return list_udf(lambda packed: [_model(serialized).decode_packed(p or b"") for p in packed], "string")(ids)
 
 
 def _read(path: str) -> bytes:
