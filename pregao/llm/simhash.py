@@ -155,10 +155,11 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
                             radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest key.
 
-    Of repeated rows with that key one stays.  Rows without a key stay.
+    Of repeated rows with that key one stays.  Rows without a key stay.  The
+    keys that stay grow with the corpus, so they are never broadcast.
     """
     groups = written(near_duplicates(docs, key, text, shingle, radius).select(F.col(key).alias("id"), "component_id"), "simhash")
     heads = groups.where("id = component_id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    single = docs.join(heads.where("n = 1"), F.col(key) == F.col("id"), "left_semi")
+    single = docs.join(heads.where("n = 1").hint("merge"), F.col(key) == F.col("id"), "left_semi")
     repeated = docs.join(heads.where("n > 1"), F.col(key) == F.col("id"), "left_semi").dropDuplicates([key])
     return single.unionByName(repeated).unionByName(docs.where(F.col(key).isNull()))
