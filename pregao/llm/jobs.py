@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import packing, pieces, quality, secrets, simhash, toxicity
+from pregao.llm import licenses, packing, personal, pieces, quality, secrets, simhash, toxicity, vectors
 
 FOLDS = 5
 
@@ -35,6 +35,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(table(spark, data_dir, "documents"))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licenses.license_labels(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.transform("phrases", lambda p: p["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("phrases", lambda p: p["start"])).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
@@ -59,6 +70,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies of every embedding, and which vector of each group is kept."""
+    return vectors.linked_vectors(table(spark, data_dir, "embeddings"))
+
+
+def personal_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document, plain or disguised."""
+    found = table(spark, data_dir, "documents").select("doc_id", personal.personal_spans(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: s["plain"])
+    return found.select(
+        "doc_id", *(count_kind(plain, kind).alias(f"n_{kind}") for kind in personal.KINDS),
+        F.sha2(span_text(plain).cast("binary"), 256).alias("base_sha256"), span_text(F.col("found")).alias("spans"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     found = table(spark, data_dir, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
