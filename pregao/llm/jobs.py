@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import licenses, packing, personal, pieces, quality, secrets, simhash, toxicity, vectors
+from pregao.llm import extraction, licenses, packing, personal, pieces, quality, secrets, simhash, toxicity, vectors
 
 FOLDS = 5
 
@@ -102,3 +102,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_digests(pieces_: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     return pieces_.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return extraction.main_texts(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
