@@ -1,9 +1,9 @@
 """Where jobs keep checkpoints, stream state and intermediate tables.
 
 Everything durable goes under the shared folder named by the session's
-``spark.checkpoint.dir``, so it survives the loss of any executor.  Only when
-that setting is absent (a local session, as in tests) does this module pick a
-fresh folder of its own and register it with the session.
+``spark.checkpoint.dir``, so it survives the loss of any executor.  Only a local
+session may leave that setting out, and gets a fresh folder; on a cluster each
+executor would write to a disk of its own.
 """
 
 from __future__ import annotations
@@ -24,12 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="pregao-shared-")
-        _log.warning(
-            "%s is unset; using %s. Set it to a shared folder on a cluster.",
-            CHECKPOINT_CONF,
-            current,
-        )
+        _log.info("%s is unset; using %s", CHECKPOINT_CONF, current)
         spark.conf.set(CHECKPOINT_CONF, current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
