@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pregao.ml import classifiers, importance, metrics
 from pregao.ml import features as fm
 from pregao.operators import sampling, stats
-from pregao.plans.training import training_table
+from pregao.plans.training import TrainingBuild, training_table
 from pregao.storage import Stages
 
 TOP_K = 10
@@ -40,9 +40,13 @@ class ModelInput:
     def stages(self) -> Stages:
         return Stages(self.spark, "model_input")
 
+    @cached_property
+    def build(self) -> TrainingBuild:
+        return TrainingBuild(self.spark, self.base_dir)
+
     @cached_property
     def _training(self):
-        return training_table(self.spark, self.base_dir)
+        return self.stages.keep(self.build.training, "training"), self.build.features
 
     @property
     def long(self) -> DataFrame:
