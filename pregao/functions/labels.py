@@ -28,5 +28,16 @@ def collapse_label(decision: Column) -> Column:
 
 
 def format_share(share: Column) -> Column:
-    """A share as a percentage with one decimal, rounded half to even: ``45.5%``."""
-    return F.format_string("%.1f%%", F.bround(share * 100, 1))
+    """A share as a percentage with one decimal, rounded half to even: ``45.5%``.
+
+    The stored value decides, not its short decimal form: 0.4545 is stored as
+    slightly more, and gives 45.5%.  ``error`` is what the product with 1000
+    loses to rounding, worked out from two halves of the share (Dekker).
+    """
+    tenths = share * 1000
+    high = share * 134217729 - (share * 134217729 - share)
+    error = (high * 1000 - tenths) + (share - high) * 1000
+    whole = F.floor(tenths)
+    over = (tenths - whole - 0.5) + error
+    up = (over > 0) | ((over == 0) & (whole % 2 == 1))
+    return F.format_string("%.1f%%", (whole + F.when(up, 1).otherwise(0)) / 10)

@@ -37,7 +37,6 @@ from pregao.storage import Stages
 # MLlib caps tree depth at 30; "unlimited" depth uses the cap.
 MAX_DEPTH = 30
 MAX_BINS = 64
-OUT_COLUMNS = ("ticker", "period_end", "actual", "predicted", "buy_probability")
 
 
 def _finish(scored: DataFrame, prob: Column) -> DataFrame:
@@ -311,6 +310,9 @@ def knn_join(queries: DataFrame, points: DataFrame, n_features: int, k: int = 5,
     pending = stages.keep(pending.select("*", *[proj(xq, i).alias(f"_qp{i}") for i in range(projections)]),
                           "knn_queries")
     n_points = points.count()
+    if not n_points:
+        return pending.select("ticker", "period_end", F.lit("").alias("_n_ticker"), F.col("period_end").alias("_n_period_end"),
+                              F.lit(0.0).alias("_n_label"), F.lit(0.0).alias("_d")).limit(0)
     results = []
     r = radius
     offsets = list(itertools.product((-1, 0, 1), repeat=projections))

@@ -43,11 +43,3 @@ def with_vector(wide: DataFrame, features: Sequence[str], out: str = "features")
     cols = slot_columns(features)
     return wide.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in cols]))).withColumn(
         "label", (F.col("decision") == 2).cast("double"))
-
-
-def unpivot_features(wide: DataFrame, features: Sequence[str], extra: Sequence[str] = ("decision",)) -> DataFrame:
-    """Back to ``(ticker, period_end, feature, value, *extra)``."""
-    pairs = [F.struct(F.lit(name).alias("feature"), F.col(f"f{i}").cast("double").alias("value"))
-             for i, name in enumerate(features, start=1)]
-    return wide.select(*KEYS, *extra, F.explode(F.array(*pairs)).alias("_fv")).select(
-        *KEYS, "_fv.feature", "_fv.value", *extra)

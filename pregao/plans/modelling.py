@@ -79,11 +79,14 @@ class ModelInput:
         return self.split.filter(F.col("part") == "test")
 
 
-def fit_model(name: str, data: ModelInput):
-    """Fit classifier ``name`` (as in the ``fit_*`` jobs) on the training part."""
+def fit_model(name: str, data: ModelInput, **settings):
+    """Fit classifier ``name`` (as in the ``fit_*`` jobs) on the training part.
+
+    ``settings`` go to the forest.
+    """
     train, p = data.train, len(data.features)
     if name == "random_forest":
-        return classifiers.fit_random_forest(train)
+        return classifiers.fit_random_forest(train, **settings)
     if name == "extra_trees":
         return classifiers.fit_extra_trees(train)
     if name == "decision_tree":
@@ -109,9 +112,9 @@ MODELS = ("random_forest", "extra_trees", "decision_tree", "gradient_boosting",
           "naive_bayes", "svm", "mlp", "adaboost", "knn")
 
 
-def predictions(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def predictions(spark: SparkSession, base_dir: str, name: str, **settings) -> DataFrame:
     data = ModelInput(spark, base_dir)
-    return classifiers.predict(fit_model(name, data), data.test)
+    return classifiers.predict(fit_model(name, data, **settings), data.test)
 
 
 # ---- named jobs -----------------------------------------------------------
@@ -128,9 +131,13 @@ def select_features(spark: SparkSession, base_dir: str, k: int = TOP_K, redundan
     return importance.ranked_frame(spark, importance.select_features(long, names, k, redundant, SEED))
 
 
-def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Random forest (100 trees, seed 1) predictions for the test part."""
-    return predictions(spark, base_dir, "random_forest")
+#: Settings of a larger forest, for ``fit_random_forest``.
+LARGE_FOREST = {"trees": 1000, "seed": 0}
+
+
+def fit_random_forest(spark: SparkSession, base_dir: str, trees: int = 100, seed: int = SEED) -> DataFrame:
+    """Random forest predictions for the test part."""
+    return predictions(spark, base_dir, "random_forest", trees=trees, seed=seed)
 
 
 def fit_extra_trees(spark: SparkSession, base_dir: str) -> DataFrame:

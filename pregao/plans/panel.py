@@ -54,11 +54,11 @@ class PanelBuild:
     @cached_property
     def quotes(self) -> DataFrame:
         raw = self.spark.read.parquet(table_path(self.base_dir, "quotes"))
-        return self.stages.keep(ingest.ingest_quotes(raw).rows, "quotes")
+        return ingest.ingest_quotes(raw).rows
 
     @cached_property
     def complete(self) -> DataFrame:
-        return quality.complete_tickers(self.raw("universe"), self.quotes)
+        return quality.complete_tickers(self.raw("universe"), self.raw("quotes"))
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -182,8 +182,6 @@ def beat_market_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which company-quarters went on to beat the market, and how revenue had moved."""
     b = TrainingBuild(spark, base_dir)
     revenue = b.growth.filter(F.col("account") == REVENUE)
-    if REVENUE not in b.features:
-        revenue = revenue.filter(F.lit(False))
     rows = b.trimmed.join(b.labels, ["ticker", "period_end"])
     return rows.join(revenue.select("ticker", "period_end", F.col("growth").alias("revenue_growth")),
                      ["ticker", "period_end"], "left").select(

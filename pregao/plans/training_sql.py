@@ -125,7 +125,7 @@ staged AS (
 )
 SELECT stage, decision, count(*) AS rows,
        count(*) / sum(count(*)) OVER (PARTITION BY stage) AS share,
-       printf('%.1f%%', round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY stage), 1)) AS share_text
+       printf('%.1f%%', 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY stage)) AS share_text
 FROM staged GROUP BY stage, decision
 """
 

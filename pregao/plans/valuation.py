@@ -25,7 +25,10 @@ def rule_signals(snapshot: DataFrame) -> DataFrame:
 
 def buy_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies whose latest period is predicted a buy (revenue grew)."""
-    b = TrainingBuild(spark, base_dir)
+    return _picks(TrainingBuild(spark, base_dir))
+
+
+def _picks(b: TrainingBuild) -> DataFrame:
     return rule_signals(b.filled.join(b.filled.groupBy("ticker").agg(
         F.max("period_end").alias("period_end")), ["ticker", "period_end"], "left_semi"))
 
@@ -34,7 +37,7 @@ def value_positions(spark: SparkSession, base_dir: str, start: str = START, end:
                     stake: float = STAKE) -> DataFrame:
     """An equal stake in each pick, valued from ``start`` to ``end``."""
     b = TrainingBuild(spark, base_dir)
-    return portfolio.value_positions(buy_signals(spark, base_dir), b.panel.quotes, start, end, stake)
+    return portfolio.value_positions(_picks(b), b.panel.quotes, start, end, stake)
 
 
 def portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def value_portfolio_against_index(spark: SparkSession, base_dir: str, start: str
                                   end: str = END, stake: float = STAKE) -> DataFrame:
     """Portfolio ratio of the picks next to the index ratio over the same dates."""
     b = TrainingBuild(spark, base_dir)
-    picks = buy_signals(spark, base_dir)
+    picks = _picks(b)
     summary = portfolio.portfolio_summary(portfolio.value_positions(picks, b.panel.quotes, start, end, stake))
     index = portfolio.index_return(b.aligned, start, end).select(F.col("ratio").alias("index_ratio"))
     one = F.lit(1).alias("_one")

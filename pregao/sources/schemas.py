@@ -7,7 +7,6 @@ column pruning reaches the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -96,20 +95,3 @@ RAW_TABLES: dict[str, StructType] = {
     "bot_routes": BOT_ROUTES,
     "dialogue_lines": DIALOGUE_LINES,
 }
-
-# Outputs of the ingest jobs.
-STATEMENTS = _schema(
-    ("ticker", StringType()),
-    ("period_end", DateType()),
-    ("sheet", IntegerType()),
-    ("line_no", IntegerType()),
-    ("account", StringType()),
-    ("value", DoubleType()),
-)
-
-MARKET_INDEX = _schema(
-    ("index_date", DateType()),
-    ("index_close", DoubleType()),
-)
-
-FLAGS = BooleanType()

@@ -1,5 +1,6 @@
 """Column functions on small hand-made inputs with hand-derived answers."""
 
+from decimal import Decimal
 import datetime as dt
 
 import pytest
@@ -41,9 +42,9 @@ def test_decision_label(spark):
 
 
 def test_format_share_rounds_half_to_even(spark):
-    df = spark.createDataFrame([(5 / 11,), (0.125,), (1.0,), (0.0,)], "s double")
+    df = spark.createDataFrame([(5 / 11,), (0.125,), (1.0,), (0.0,), (0.4545,), (0.0625,), (0.0635,)], "s double")
     got = [r.t for r in df.select(format_share(F.col("s")).alias("t")).collect()]
-    assert got == ["45.5%", "12.5%", "100.0%", "0.0%"]
+    assert got == ["45.5%", "12.5%", "100.0%", "0.0%", "45.5%", "6.2%", f"{Decimal(0.0635) * 100:.1f}%"]
 
 
 @pytest.mark.parametrize("text,expected", [
