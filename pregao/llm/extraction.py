@@ -3,7 +3,7 @@
 Every element and every piece of text is a token.  Tokens that occur equally
 often on each page of a host form an equivalence class.  The elements that
 occur once on every page are the template's frame.  A text in the class of the
-element that holds it comes with the template; any other text fills a slot.
+frame comes with the template; any other text fills a slot.
 The main text is what fills the slots of one element of the frame: the article
 if there is one, else the innermost that holds most of the slots' text.
 
@@ -105,7 +105,7 @@ def _number(text: str) -> int:
 
 
 def _tokens(pages: DataFrame) -> DataFrame:
-    """``host``, ``token``, ``holder``, ``path``, ``size``, ``occurrences`` of every token and page."""
+    """``host``, ``token``, ``path`` (of elements), ``size`` (of their text), ``occurrences`` of every token and page."""
 
     def tokens(batches):
         for batch in batches:
@@ -118,13 +118,13 @@ def _tokens(pages: DataFrame) -> DataFrame:
                         parts = [] if text.aside else text.path.split("/")
                         size.update("/".join(parts[:k]) for k in range(2, len(parts) + 1))
                     for path, n in Counter(paths).items():
-                        rows.append((host, _number(path), None, path, size[path], _number(f"{name} {n}")))
+                        rows.append((host, _number(path), path, size[path], _number(f"{name} {n}")))
                     for (path, text), n in Counter((t.path, t.text) for t in texts if not t.aside).items():
-                        rows.append((host, _number(f"{path} {text}"), _number(path), None, 0, _number(f"{name} {n}")))
-                names = ("host", "token", "holder", "path", "size", "occurrences")
+                        rows.append((host, _number(f"{path} {text}"), None, 0, _number(f"{name} {n}")))
+                names = ("host", "token", "path", "size", "occurrences")
                 yield dict(zip(names, zip(*rows, strict=True), strict=True)) if rows else dict.fromkeys(names, ())
 
-    return map_arrays(pages, "host string, token long, holder long, path string, size long, occurrences long", tokens)
+    return map_arrays(pages, "host string, token long, path string, size long, occurrences long", tokens)
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -133,16 +133,17 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has ``host``, ``name`` and ``html``.
     """
     classes = written(_tokens(pages).groupBy("host", "token").agg(
-        F.first("holder").alias("holder"), F.first("path").alias("path"), F.sum("size").alias("size"),
+        F.first("path").alias("path"), F.sum("size").alias("size"),
         F.bit_xor("occurrences").alias("vector"), F.count(F.lit(1)).alias("pages")), "extraction")
-    elements, texts = classes.where("path is not null"), classes.where("holder is not null")
+    elements, texts = classes.where("path is not null"), classes.where("path is null")
     hosts = elements.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("size").alias("all_size"))
     frame = elements.join(hosts, "host").where("pages * 2 > all_pages and size * 2 > all_size")
-    rank = F.struct(F.col("path").rlike(MAIN.pattern).alias("article"), F.length("path").alias("depth"), "path")
-    main = frame.groupBy("host").agg(F.max(rank)["path"].alias("main"))
-    holders = elements.select("host", F.col("token").alias("holder"), F.col("vector").alias("held"), F.col("pages").alias("held_pages"))
-    fixed = (texts.where(F.col("pages") >= LEAST_PAGES).join(holders, ["host", "holder"])
+    rank = F.struct(F.col("path").rlike(MAIN.pattern).alias("article"), F.length("path").alias("depth"), "path", "vector", "pages")
+    main = frame.groupBy("host").agg(F.max(rank).alias("best")).select(
+        "host", F.col("best.path").alias("main"), F.col("best.vector").alias("held"), F.col("best.pages").alias("held_pages"))
+    fixed = (texts.where(F.col("pages") >= LEAST_PAGES).join(main, "host")
              .where("vector = held and pages = held_pages").groupBy("host").agg(F.collect_list("token").alias("fixed")))
+    main = main.select("host", "main")
     return hosts.select("host").join(main, "host", "left").join(fixed, "host", "left")
 
 
