@@ -26,23 +26,24 @@ KINDS = ("email", "ip", "card", "phone")
 DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 #: Cyrillic and Greek letters that look like these Latin ones.
 LOOKALIKES = dict(zip("асеорхуіјѕԁһАВЕКМНОРСТХІЈЅοΟΑΒΕΗΙΚΜΝΡΤΧ", "aceopxyijsdhABEKMHOPCTXIJSoOABEHIKMNPTX", strict=True))
-_OPEN, _SHUT, _DIGIT = r"[(\[{<]\s*", r"\s*[)\]}>]", f"(?:{'|'.join(DIGITS)})"
+_OPEN, _SHUT, _DIGIT = r"[(\[{<]\s*", r"\s*[)\]}>]", f"(?a:{'|'.join(DIGITS)})"
 _DOT = rf"(?:\s*{_OPEN}dot{_SHUT}\s*|\s+dot\s+)"
 #: What is rewritten, by the name of its group.
 REWRITTEN = re.compile(
     rf"(?P<hidden>[­​-‏⁠﻿]+)"
     rf"|(?P<at>\s*{_OPEN}at{_SHUT}\s*|\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z0-9]))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
-    rf"|(?P<plus>\bplus\s+(?={_DIGIT}\b|[0-9]))"
+    rf"|(?P<plus>\b(?a:plus)\s+(?={_DIGIT}\b|[0-9]))"
     rf"|\b(?P<digit>{_DIGIT})\b", re.IGNORECASE)
-#: Two spelled digits in a row, in lower case.
-SPELLED = re.compile(rf"{_DIGIT}[ -]+{_DIGIT}\b")
+#: Words of which one is in every disguise but ``(at)``, in lower case.
+DISGUISES = ("dot", "plus", *DIGITS)
+AT = re.compile(rf"{_OPEN}at{_SHUT}")
 
 
 def disguised(text: str) -> bool:
     """Whether there may be anything to rewrite."""
     small = text.lower()
-    return "dot" in small or bool(SPELLED.search(small)) or not text.isascii() and bool(UNUSUAL.search(text))
+    return any(word in small for word in DISGUISES) or bool(AT.search(small)) or not text.isascii() and bool(UNUSUAL.search(text))
 
 
 def _plain_characters() -> dict[int, str]:
