@@ -1,10 +1,12 @@
 """Licence notices in texts, by exact set-similarity join with known notices.
 
-A line matches a notice if it holds enough of the notice's distinct words.  The
-words are put in order of how few documents use them.  A line with enough of a
+A text has a notice if enough of the notice's distinct words stand in one line,
+or in a run of as many words as the notice has, wherever its lines break.  The
+words are put in order of how few documents use them.  A text with enough of a
 notice's words has one of its rarest (prefix filter), has enough known words at
-all (length filter), and enough of them from that word on (positional filter),
-so only few lines are compared in full, and none that matches is missed.
+all (length filter), and enough of them from the first common one on (positional
+filter), so only few texts are searched for the place, and none that matches is
+missed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 #: Signs that separate words, once letters are in lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Share of a notice's words that a line must hold.
+#: Share of a notice's words that a line or run of words must hold.
 CONTAINMENT = 0.8
 
 #: Phrases that name terms by themselves.
@@ -86,33 +88,45 @@ def word_order(docs: DataFrame, text: str, notices: DataFrame) -> list[str]:
 
 
 def notice_table(docs: DataFrame, notices: tuple[tuple[str, str], ...]) -> DataFrame:
-    """``notice``, ``label`` and distinct ``words`` of each notice."""
-    table = docs.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, label string, text string")
-    return table.select("notice", "label", F.array_distinct(words(small_letters(F.col("text")))).alias("words"))
+    """``label``, ``length`` in words and distinct ``words`` of each notice."""
+    table = docs.sparkSession.createDataFrame(list(notices), "label string, text string")
+    found = words(small_letters(F.col("text")))
+    return table.select("label", F.size(found).alias("length"), F.array_distinct(found).alias("words"))
 
 
-def matching_lines(docs: DataFrame, key: str, text: str, notices: tuple[tuple[str, str], ...] = NOTICES,
-                   containment: float = CONTAINMENT) -> DataFrame:
-    """``key``, ``line``, ``label`` and ``share`` of every line that holds ``containment`` of a notice's words."""
+def _most_held(text: Column, known: Column, length: Column) -> Column:
+    """The most of the ``known`` words that a line of ``text`` holds, or a run of ``length`` words."""
+    held = lambda found: F.size(F.array_intersect(found, known))
+    lines = F.transform(F.split(text, "\n"), lambda line: held(F.split(line, SEPARATORS)))
+
+    def runs(found: Column) -> Column:
+        return F.array_max(F.transform(found, lambda word, i: F.when(
+            F.array_contains(known, word), held(F.slice(found, i + 1, length))).otherwise(0)))
+
+    return F.greatest(F.array_max(lines), F.get(F.transform(F.array(words(text)), runs), F.lit(0)))
+
+
+def matching_notices(docs: DataFrame, key: str, text: str, notices: tuple[tuple[str, str], ...] = NOTICES,
+                     containment: float = CONTAINMENT) -> DataFrame:
+    """``key``, ``label`` and ``share`` of every notice of which a text holds ``containment`` of the words in one place."""
     table = notice_table(docs, notices)
     order = word_order(docs, text, table)
     rank = F.create_map(*(F.lit(x) for i, w in enumerate(order) for x in (w, i)))
     ranks = lambda column: F.array_sort(F.transform(column, lambda w: rank[w]))
     needed = F.ceil(F.size("ranks") * containment - 1e-9).cast("int")
-    table = table.select("notice", "label", ranks(F.col("words")).alias("ranks")).withColumn("needed", needed)
+    table = table.withColumn("ranks", ranks(F.col("words"))).withColumn("needed", needed)
     prefix = table.select("*", F.posexplode(F.slice("ranks", 1, F.size("ranks") - F.col("needed") + 1)).alias("place", "rank"))
-    rare = [order[r["rank"]] for r in prefix.select("rank").distinct().collect()]
     least = table.agg(F.min("needed")).first()[0]
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(small_letters(F.col(text)), "\n")).alias("line", "content"))
-    held = (lines.where(F.col("content").rlike("|".join(rare)))
-            .select("key", "line", ranks(_known_words(F.col("content"), order)).alias("held"))
+    small = docs.select(F.col(key).alias("key"), small_letters(F.col(text)).alias("content"))
+    held = (small.select("*", ranks(_known_words(F.col("content"), order)).alias("held"))
             .where(F.size("held") >= least))
     candidates = held.select("*", F.posexplode("held").alias("at", "rank")).join(F.broadcast(prefix), "rank").where(
-        (F.size("held") >= F.col("needed"))
-        & (F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place")) + F.least("at", "place") >= F.col("needed")))
-    share = F.size(F.array_intersect("held", "ranks")) / F.size("ranks")
-    return (candidates.withColumn("share", share).where(F.size(F.array_intersect("held", "ranks")) >= F.col("needed"))
-            .groupBy("key", "line", "label").agg(F.max("share").alias("share")))
+        (F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place")) >= F.col("needed"))
+        & ~F.arrays_overlap(F.slice("held", 1, F.col("at")), F.slice("ranks", 1, F.col("place")))
+        & (F.size(F.array_intersect("held", "ranks")) >= F.col("needed")))
+    most = F.array(_most_held(F.col("content"), F.col("words"), F.col("length")))
+    found = candidates.select("key", "label", "ranks", F.explode(F.filter(most, lambda n: n >= F.col("needed"))).alias("n"))
+    return found.select("key", "label", (F.col("n") / F.size("ranks")).alias("share"))
 
 
 def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -121,14 +135,14 @@ def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Returns ``key``, ``n_words``, ``phrases`` (``start`` and ``end`` in words,
     and ``label``), ``labels`` of both kinds, distinct and sorted, and
-    ``score``: 1 with a phrase, else the largest share of a notice's words in a
-    line, 0 without any.  A null text counts as empty.  Rows with equal keys
+    ``score``: 1 with a phrase, else the largest share of a notice's words in
+    one place, 0 without any.  A null text counts as empty.  Rows with equal keys
     share the labels of their notices; rows without a key have phrases only.
     """
     small = small_letters(F.coalesce(F.col(text), F.lit("")))
     base = docs.select(F.col(key).alias("key"), F.regexp_count(small, F.lit(WORD)).cast("long").alias("n_words"),
                        _phrase_places(small).alias("phrases"))
-    found = matching_lines(docs, key, text, notices, containment).groupBy(F.col("key").alias("same")).agg(
+    found = matching_notices(docs, key, text, notices, containment).groupBy(F.col("key").alias("same")).agg(
         F.collect_set("label").alias("found"), F.max("share").alias("share"))
     labels = F.array_union(F.transform("phrases", lambda p: p["label"]), F.coalesce("found", F.array().cast("array<string>")))
     return base.join(found, F.col("key") == F.col("same"), "left").select(
