@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import extraction, licenses, packing, personal, pieces, quality, secrets, simhash, toxicity, vectors
+from pregao.llm import (
+    codes,
+    copies,
+    extraction,
+    licenses,
+    packing,
+    personal,
+    pieces,
+    quality,
+    resampling,
+    secrets,
+    simhash,
+    toxicity,
+    vectors,
+)
 
 FOLDS = 5
 
@@ -107,3 +121,19 @@ def packing_digests(pieces_: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     return extraction.main_texts(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, and the error of each and of all with its label."""
+    return codes.compress(table(spark, data_dir, "embeddings")).drop("label")
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays for every document, of those with equal texts."""
+    return copies.exact_copies(table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn to resemble the benchmark texts in their words."""
+    drawn = resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.withColumnRenamed("n_words", "n_features")
