@@ -80,14 +80,15 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
-    """``text`` without disguises; where its parts begin, and where each lies in the source.
+def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int | None]]]:
+    """``text`` without disguises; where its parts begin, and where each starts in the source.
 
-    A part that was replaced counts as a whole; others match the source character by character.
+    A part that was replaced counts as a whole, so its end in the source is given too; others
+    match the source character by character and have none.
     """
     parts, starts, sources, done, size = [], [], [], 0, 0
 
-    def add(part: str, start: int, end: int) -> None:
+    def add(part: str, start: int, end: int | None = None) -> None:
         nonlocal size
         if part:
             parts.append(part)
@@ -97,11 +98,11 @@ def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
 
     plain = text.translate(PLAIN)
     for m in REWRITTEN.finditer(plain):
-        add(plain[done:m.start()], done, m.start())
+        add(plain[done:m.start()], done)
         new = {"hidden": "", "at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup)
         add(str(DIGITS.index(m[0].lower())) if new is None else new, *m.span())
         done = m.end()
-    add(plain[done:], done, len(plain))
+    add(plain[done:], done)
     return "".join(parts), starts, sources
 
 
@@ -117,20 +118,17 @@ def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
         new, starts, sources = rewritten(text)
         taken = [span[:3] for span in found]
         for kind, start, end in identifiers(new):
-            first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
-            start, end = _source(starts, sources, first, start, 0), _source(starts, sources, last, end - 1, 1)
+            start, end = source(starts, sources, start)[0], source(starts, sources, end - 1)[1]
             if not any(k == kind and s < end and start < e for k, s, e in taken):
                 found.append((kind, start, end, False))
     return [(KINDS[kind], start, end, plain) for kind, start, end, plain in sorted(found)]
 
 
-def _source(starts: list[int], sources: list[tuple[int, int]], part: int, at: int, end: int) -> int:
-    """Start (``end`` 0) or end (1) in the source of the character ``at`` of a rewritten text."""
-    size = starts[part + 1] - starts[part] if part + 1 < len(starts) else None
-    low, high = sources[part]
-    if size is not None and size != high - low or size is None and at - starts[part] == 0 and high - low > 1 and end:
-        return high if end else low
-    return low + at - starts[part] + end
+def source(starts: list[int], sources: list[tuple[int, int | None]], at: int) -> tuple[int, int]:
+    """Start and end in the source of the character ``at`` of a rewritten text."""
+    part = bisect_right(starts, at) - 1
+    start, end = sources[part]
+    return (start + at - starts[part], start + at - starts[part] + 1) if end is None else (start, end)
 
 
 def personal_spans(text: Column) -> Column:
