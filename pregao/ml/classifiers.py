@@ -6,10 +6,11 @@ model and the test part into ``(ticker, period_end, actual, predicted,
 buy_probability)`` with ``predicted = 2`` exactly when the probability
 exceeds 0.5.
 
-MLlib estimators do the fitting wherever one exists.  Gaussian naive Bayes,
-the kernel SVM, boosted stumps and nearest neighbours are composed from
-Spark aggregations, column expressions and joins; only model parameters (a
-few numbers per feature) reach the driver.
+Forests and single trees are grown by :mod:`pregao.ml.trees`, and MLlib
+estimators fit the linear, neural and boosted models.  Gaussian naive Bayes, the
+kernel SVM, boosted stumps and nearest neighbours are composed from Spark
+aggregations, column expressions and joins; only model parameters (a few numbers
+per feature) reach the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -26,16 +27,15 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pregao.ml.trees import Forest, Growth, fit_forest
 from pregao.storage import Stages
 
-# MLlib caps tree depth at 30; "unlimited" depth uses the cap.
-MAX_DEPTH = 30
+#: Thresholds that boosting tries for each feature.
 MAX_BINS = 64
 
 
@@ -55,35 +55,39 @@ def predict(model, test: DataFrame) -> DataFrame:
     return _finish(scored, vector_to_array("probability")[1])
 
 
-# ---- MLlib estimators ---------------------------------------------------------------
+# ---- Trees ------------------------------------------------------------------------------
+
+def tried_features(setting: str, n_features: int) -> int:
+    """How many features are tried for a split: a number, ``"sqrt"`` of them or ``"all"``."""
+    number = {"sqrt": math.isqrt(n_features), "all": n_features}.get(setting)
+    return max(1, min(int(setting) if number is None else number, n_features))
+
 
-def random_forest(trees: int = 100, seed: int = 1, max_features: str = "sqrt", min_split: int = 2,
-                  bootstrap: bool = True) -> RandomForestClassifier:
-    """Forest estimator; ``min_split`` rows to split maps to half as many per child."""
-    return RandomForestClassifier(
-        numTrees=trees, maxDepth=MAX_DEPTH, featureSubsetStrategy=max_features, seed=seed,
-        bootstrap=bootstrap, subsamplingRate=1.0, minInstancesPerNode=max(1, min_split // 2),
-        maxBins=MAX_BINS, impurity="gini")
+def _width(train: DataFrame) -> int:
+    first = train.select(F.size(vector_to_array("features")).alias("n")).first()
+    return first.n if first else 1
 
 
 def fit_random_forest(train: DataFrame, trees: int = 100, seed: int = 1, max_features: str = "sqrt",
-                      min_split: int = 2):
-    return random_forest(trees, seed, max_features, min_split).fit(train)
+                      min_split: int = 2, stages: Stages | None = None) -> Forest:
+    """Full trees on samples drawn with replacement; a random feature subset for each split."""
+    growth = Growth(trees, tried_features(max_features, _width(train)), seed=seed)
+    return replace(fit_forest(train, growth, stages or Stages(train.sparkSession, "forest")), min_split=min_split)
 
 
-def fit_extra_trees(train: DataFrame, trees: int = 100, seed: int = 1):
-    """Randomized trees without bootstrap, a random feature subset per split.
+def fit_extra_trees(train: DataFrame, trees: int = 100, seed: int = 1) -> Forest:
+    """Full trees on all rows, each split at a random threshold of a random feature subset."""
+    growth = Growth(trees, tried_features("sqrt", _width(train)), bootstrap=False, random_thresholds=True, seed=seed)
+    return fit_forest(train, growth, Stages(train.sparkSession, "extra_trees"))
 
-    MLlib draws the feature subset at random but still chooses the best
-    binned threshold, where extremely randomized trees draw the threshold.
-    """
-    return random_forest(trees, seed, "sqrt", 2, bootstrap=False).fit(train)
 
+def fit_decision_tree(train: DataFrame, seed: int = 1) -> Forest:
+    """One full tree on all rows, each split the best of all features and thresholds."""
+    growth = Growth(1, _width(train), bootstrap=False, seed=seed)
+    return fit_forest(train, growth, Stages(train.sparkSession, "tree"))
 
-def fit_decision_tree(train: DataFrame, seed: int = 1):
-    return DecisionTreeClassifier(maxDepth=MAX_DEPTH, minInstancesPerNode=1, impurity="gini",
-                                  maxBins=MAX_BINS, seed=seed).fit(train)
 
+# ---- MLlib estimators ---------------------------------------------------------------
 
 def fit_gradient_boosting(train: DataFrame, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 1):
     return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, lossType="logistic",

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from pregao.ml import classifiers
 from pregao.ml import features as fm
+from pregao.ml.trees import gains
 
 _IMPORTANCE = StructType([StructField("feature", StringType()), StructField("importance", DoubleType())])
 _RANKED = StructType([StructField("feature", StringType()), StructField("importance", DoubleType()),
@@ -25,12 +26,8 @@ def importances(long: DataFrame, names: Sequence[str], trees: int = 100, seed: i
     if not names:
         return []
     data = fm.with_vector(fm.pivot_features(long, names), names)
-    model = classifiers.fit_extra_trees(data, trees=trees, seed=seed)
-    values = model.featureImportances.toArray().tolist()
-    total = sum(values)
-    if total > 0:
-        values = [v / total for v in values]
-    return list(zip(names, [float(v) for v in values]))
+    found = {r.feature: r.importance for r in gains(classifiers.fit_extra_trees(data, trees=trees, seed=seed)).collect()}
+    return [(name, found.get(i, 0.0)) for i, name in enumerate(names)]
 
 
 def top_features(scores: Sequence[tuple[str, float]], k: int = 10) -> list[tuple[str, float, int]]:

@@ -9,17 +9,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pregao.ml import classifiers, importance
-from pregao.ml.tuning import Grid, TunedForest, grid_search, grow
+from pregao.ml.tuning import Grid, grid_search
+from pregao.plans import tuning
+from pregao.storage import Stages
 
 P = 3
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """200 company quarters that are buys if the first feature is high, with one in ten turned around."""
+    """400 company quarters that are buys if the first feature is high, with one in ten turned around."""
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(200, P))
-    buy = (x[:, 0] > 0) ^ (rng.random(200) < 0.1)
+    x = rng.normal(size=(400, P))
+    buy = (x[:, 0] > 0) ^ (rng.random(400) < 0.1)
     data = [(f"T{i:03d}", dt.date(2020, 3, 31), 2 * int(b), i % 4, [float(v) for v in r]) for i, (r, b) in enumerate(zip(x, buy, strict=True))]
     df = spark.createDataFrame(data, "ticker string, period_end date, decision int, fold int, x array<double>")
     return df.select("*", array_to_vector("x").alias("features"), (F.col("decision") == 2).cast("double").alias("label")).cache()
@@ -32,7 +34,7 @@ FITS = {
     "gradient_boosting": lambda t: classifiers.fit_gradient_boosting(t, rounds=10),
     "logistic_regression": classifiers.fit_logistic_regression,
     "naive_bayes": lambda t: classifiers.fit_naive_bayes(t, P),
-    "svm": lambda t: classifiers.fit_svm(t, P),
+    "svm": lambda t: classifiers.fit_svm(t, P, components=100),
     "mlp": lambda t: classifiers.fit_mlp(t, P, hidden=8, iterations=100),
     "knn": lambda t: classifiers.fit_knn(t, P),
 }
@@ -77,29 +79,35 @@ def test_importance_ranks_the_signal_first(spark, rows):
     scores = dict(importance.importances(long.unionByName(constant), ["f0", "f1", "f2", "same"], trees=20))
     assert max(scores, key=scores.get) == "f0" and scores["same"] == 0
     assert sum(scores.values()) == pytest.approx(1)
-    assert [n for n, _, _ in importance.select_features(long, ["f0", "f1", "f2"], k=2, redundant=["f0"])] != ["f0"]
+    ranked = importance.select_features(long, ["f0", "f1", "f2"], k=2)
+    assert [(n, r) for n, _, r in ranked][0] == ("f0", 1) and len(ranked) == 2
+    assert {n for n, _, _ in importance.select_features(long, ["f0", "f1", "f2"], k=2, redundant=["f0"])} == {"f1", "f2"}
+    assert importance.top_features([("b", 0.2), ("c", 0.5), ("a", 0.2)], 2) == [("c", 0.5, 1), ("a", 0.2, 2)]
 
 
-def test_tuned_forest_equals_forests_fitted_alone(rows):
-    folder = tempfile.mkdtemp(prefix="pregao-forests-")
-    found = grid_search(rows, Grid((1, 4), ("2",), (2, 60)), folder, P).toPandas()
-    assert len(found) == 4 and found.best.sum() == 1
+def test_candidates_equal_forests_fitted_alone(spark, rows):
+    grid = Grid((1, 4, 9), ("2", "sqrt"), (2, 60))
+    found = grid_search(rows, grid, Stages(spark, "tuning"), P).toPandas()
+    assert len(found) == 12 and found.best.sum() == 1
     assert found[found.best].mean_precision.item() == found.mean_precision.max()
-    alone = []
-    for fold in range(4):
-        test = rows.where(F.col("fold") == fold)
-        scored = TunedForest(f"{folder}/{fold}-2", 4, "2", 2).score(test).toPandas().set_index("ticker").buy_probability
-        buys = scored.index[scored > 0.5]
-        actual = {r.ticker: r.decision for r in test.collect()}
-        alone.append(np.mean([actual[t] == 2 for t in buys]) if len(buys) else 0)
-    row = found[(found.trees == 4) & (found.min_split == 2)]
-    assert row.mean_precision.item() == pytest.approx(np.mean(alone))
-
-
-def test_a_stored_forest_votes_like_the_model(rows):
-    from pyspark.ml.classification import RandomForestClassificationModel
-    path = tempfile.mkdtemp(prefix="pregao-forest-") + "/model"
-    grow(rows, path, 7, "sqrt", P)
-    got = {r.ticker: r.buy_probability for r in TunedForest(path, 7, "sqrt", 1).score(rows).collect()}
-    want = classifiers.predict(RandomForestClassificationModel.load(path), rows).collect()
-    assert got == pytest.approx({r.ticker: r.buy_probability for r in want})
+    for trees, max_features, min_split in ((9, "2", 2), (4, "sqrt", 60)):
+        alone = []
+        for fold in range(4):
+            model = classifiers.fit_random_forest(rows.where(F.col("fold") != fold), trees, 1, max_features, min_split)
+            scored = classifiers.predict(model, rows.where(F.col("fold") == fold)).toPandas()
+            buys = scored[scored.predicted == 2]
+            alone.append((buys.actual == 2).mean() if len(buys) else 0)
+        row = found[(found.trees == trees) & (found.max_features == max_features) & (found.min_split == min_split)]
+        assert row.mean_precision.item() == pytest.approx(np.mean(alone))
+
+
+def test_latest_calls_come_from_the_stored_model(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="pregao-model-") + "/tuned"
+    tuned = tuning.Tuning(spark, sf0001, Grid((2, 5), ("2",), (2, 6)), folder)
+    assert tuned.candidates.count() == 4
+    first, again = (tuning.score_latest_period(spark, sf0001, folder).toPandas().sort_values("ticker") for _ in range(2))
+    assert first.values.tolist() == again.values.tolist() and first.ticker.is_unique and len(first)
+    assert set(first.ticker) == {r.ticker for r in tuned.data.build.filled.select("ticker").distinct().collect()}
+    assert ((first.buy_probability > 0.5) == (first.predicted == 2)).all()
+    larger = classifiers.predict(tuned.refit(2), tuned.data.test)
+    assert larger.count() == tuned.data.test.count()
