@@ -91,3 +91,22 @@ def test_main_text_is_what_fills_the_template(spark):
     got = {r.page_id: r.text for r in extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(got[i] == f"Story number {i} {i} & on\nEnd {i}" for i in range(12))
     assert got[100] == "Only one\npage" and got[101] == got[102] == ""
+
+
+def test_names_do_not_hide_the_element_with_the_text(spark):
+    wraps = [("<body class='has-sidebar'><article class='post comments-open'>", "</article></body>"), ("<body><form id='search'><div class='w-1/2'>", "</div></form>")]
+    rows = [(i, f"http://{i % 2}.example/{i}", f"<html>{wraps[i % 2][0]}<p>Story {i} is long enough</p><div class=comments>No {i}</div>{wraps[i % 2][1]}<footer>f") for i in range(16)]
+    rows += [(20, "http://alone.example/", rows[0][2]), (21, "http://other.example/", rows[1][2])]
+    got = {r.page_id: r.text for r in extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} is long enough" for i in range(16)} | {20: "Story 0 is long enough", 21: "Story 1 is long enough"}
+
+
+def test_texts_of_optional_template_parts_go_and_copies_stay(spark):
+    notice = lambda i: "<p class=hint>Read this in our shop</p>" if i else ""
+    story = lambda i: f"<h1>Head {i}</h1><p>Story {i}</p><p>More {i}</p>"
+    copied = "<h1>Same head</h1><h2>Only here</h2><p>Same story</p>"
+    pages = [f"<article>{notice(i)}{story(i)}</article>" for i in range(8)] + [f"<article>{copied}</article>"] * 6
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)] + [(100 + i, f"http://copies.example/{i}", pages[-1]) for i in range(9)]
+    got = {r.page_id: r.text for r in extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Head {i}\nStory {i}\nMore {i}" for i in range(8))
+    assert {got[i] for i in got if i >= 8} == {"Same head\nOnly here\nSame story"}
