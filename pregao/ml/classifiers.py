@@ -6,9 +6,9 @@ model and the test part into ``(ticker, period_end, actual, predicted,
 buy_probability)`` with ``predicted = 2`` exactly when the probability
 exceeds 0.5.
 
-Forests and single trees are grown by :mod:`pregao.ml.trees`, and MLlib
-estimators fit the linear, neural and boosted models.  Gaussian naive Bayes, the
-kernel SVM, boosted stumps and nearest neighbours are composed from Spark
+Forests and single trees are grown by :mod:`pregao.ml.trees`, boosted ones by
+:mod:`pregao.ml.boosting`, and MLlib estimators fit the linear and neural models.
+Gaussian naive Bayes, the kernel SVM and nearest neighbours are composed from Spark
 aggregations, column expressions and joins; only model parameters (a few numbers
 per feature) reach the driver.
 """
@@ -22,8 +22,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -35,9 +33,6 @@ from pyspark.sql import functions as F
 from pregao.ml.trees import Forest, Growth, fit_forest
 from pregao.storage import Stages
 
-#: Thresholds that boosting tries for each feature.
-MAX_BINS = 64
-
 
 def _finish(scored: DataFrame, prob: Column) -> DataFrame:
     return scored.select(
@@ -89,11 +84,6 @@ def fit_decision_tree(train: DataFrame, seed: int = 1) -> Forest:
 
 # ---- MLlib estimators ---------------------------------------------------------------
 
-def fit_gradient_boosting(train: DataFrame, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 1):
-    return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, lossType="logistic",
-                         maxBins=MAX_BINS, subsamplingRate=1.0).fit(train)
-
-
 def fit_logistic_regression(train: DataFrame):
     """Summed log-loss plus half the squared weight norm, intercept unpenalized.
 
@@ -210,60 +200,6 @@ def fit_svm(train: DataFrame, n_features: int, penalty: float = 1.0, components:
     return model
 
 
-# ---- Boosted stumps (discrete AdaBoost, two classes) --------------------------------
-
-@dataclass
-class BoostedStumps:
-    stumps: list
-    alphas: list
-
-    def buy_probability(self, test: DataFrame):
-        total = sum(self.alphas) or 1.0
-        scored, score = test, F.lit(0.0)
-        for m, (stump, alpha) in enumerate(zip(self.stumps, self.alphas)):
-            scored = stump.setPredictionCol(f"_p{m}").setRawPredictionCol(f"_r{m}") \
-                .setProbabilityCol(f"_q{m}").transform(scored)
-            score = score + F.lit(alpha) * F.when(F.col(f"_p{m}") == 1.0, 1.0).otherwise(-1.0)
-        return scored, (score / F.lit(total) + 1.0) / 2.0
-
-
-def fit_adaboost(train: DataFrame, rounds: int = 50, rate: float = 1.0, seed: int = 1,
-                 stages: Stages | None = None) -> BoostedStumps:
-    """Rounds of depth-1 trees on reweighted rows (SAMME with two classes).
-
-    Misclassified rows gain weight ``exp(alpha)``; weights are renormalized
-    each round.  The weighted table is written every few rounds so its
-    lineage stays short.
-    """
-    stages = stages or Stages(train.sparkSession, "adaboost")
-    n = train.count()
-    data = train.select("features", "label").withColumn("w", F.lit(1.0 / max(n, 1)))
-    model = BoostedStumps([], [])
-    for m in range(rounds):
-        stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", maxBins=MAX_BINS, seed=seed).fit(data)
-        scored = stump.transform(data).withColumn("_miss", (F.col("prediction") != F.col("label")).cast("double"))
-        err_row = scored.agg(F.sum(F.col("w") * F.col("_miss")).alias("e"), F.sum("w").alias("t")).first()
-        err = (err_row.e or 0.0) / (err_row.t or 1.0)
-        if err <= 0:
-            model.stumps.append(stump)
-            model.alphas.append(1.0)
-            break
-        if err >= 0.5:
-            if not model.stumps:
-                model.stumps.append(stump)
-                model.alphas.append(1.0)
-            break
-        alpha = rate * math.log((1 - err) / err)
-        model.stumps.append(stump)
-        model.alphas.append(alpha)
-        reweighted = scored.select("features", "label", (F.col("w") * F.exp(F.lit(alpha) * F.col("_miss"))).alias("w"))
-        total = reweighted.agg(F.sum("w")).first()[0]
-        data = reweighted.withColumn("w", F.col("w") / F.lit(total))
-        if (m + 1) % 5 == 0:
-            data = stages.keep(data, f"weights_{m + 1}")
-    return model
-
-
 # ---- Exact k nearest neighbours -----------------------------------------------------
 
 @dataclass

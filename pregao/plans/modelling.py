@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.ml import classifiers, importance, metrics
+from pregao.ml import boosting, classifiers, importance, metrics
 from pregao.ml import features as fm
 from pregao.operators import sampling, stats
 from pregao.plans.training import TrainingBuild, training_table
@@ -92,7 +92,7 @@ def fit_model(name: str, data: ModelInput, **settings):
     if name == "decision_tree":
         return classifiers.fit_decision_tree(train)
     if name == "gradient_boosting":
-        return classifiers.fit_gradient_boosting(train)
+        return boosting.fit_gradient_boosting(train, data.stages)
     if name == "logistic_regression":
         return classifiers.fit_logistic_regression(train)
     if name == "naive_bayes":
@@ -102,7 +102,7 @@ def fit_model(name: str, data: ModelInput, **settings):
     if name == "mlp":
         return classifiers.fit_mlp(train, p)
     if name == "adaboost":
-        return classifiers.fit_adaboost(train, stages=data.stages)
+        return boosting.fit_adaboost(train, data.stages)
     if name == "knn":
         return classifiers.fit_knn(train, p, stages=data.stages)
     raise ValueError(f"unknown model {name!r}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from pregao.ml import classifiers, importance
+from pregao.ml import boosting, classifiers, importance
 from pregao.ml.tuning import Grid, grid_search
 from pregao.plans import tuning
 from pregao.storage import Stages
@@ -31,7 +31,8 @@ FITS = {
     "random_forest": lambda t: classifiers.fit_random_forest(t, trees=20),
     "extra_trees": lambda t: classifiers.fit_extra_trees(t, trees=20),
     "decision_tree": classifiers.fit_decision_tree,
-    "gradient_boosting": lambda t: classifiers.fit_gradient_boosting(t, rounds=10),
+    "gradient_boosting": lambda t: boosting.fit_gradient_boosting(t, Stages(t.sparkSession, "boosting"), rounds=10),
+    "adaboost": lambda t: boosting.fit_adaboost(t, Stages(t.sparkSession, "boosting"), rounds=10),
     "logistic_regression": classifiers.fit_logistic_regression,
     "naive_bayes": lambda t: classifiers.fit_naive_bayes(t, P),
     "svm": lambda t: classifiers.fit_svm(t, P, components=100),
