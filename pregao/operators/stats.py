@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
-_MATRIX = StructType([
-    StructField("col_a", StringType()), StructField("col_b", StringType()), StructField("corr", DoubleType()),
-])
 
 
 def correlation_matrix(wide: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, diagonal included.
 
-    ``columns`` pairs a column of ``wide`` with the name to report.  All
-    population covariances and deviations come from a single aggregation
-    pass (partial aggregation on every task), so only ``p * (p + 1) / 2``
-    numbers reach the driver.  A constant column gives null, not an error.
+    ``columns`` pairs a column of ``wide`` with the name to report.  A first pass
+    takes the means; in a second each task multiplies all columns with each other at
+    once, as a matrix of deviations, and Spark adds up the products.  A constant
+    column gives null, not an error.  Rows with a null in any column are left out.
     """
-    cols = list(columns)
-    aggs = []
-    for i, (ci, _) in enumerate(cols):
-        aggs.append(F.stddev_pop(F.col(ci).cast("double")).alias(f"s{i}"))
-        for j in range(i + 1, len(cols)):
-            cj = cols[j][0]
-            aggs.append(F.covar_pop(F.col(ci).cast("double"), F.col(cj).cast("double")).alias(f"c{i}_{j}"))
-    stats = wide.agg(*aggs).collect()[0] if aggs else None
-    rows = []
-    for i, (_, ni) in enumerate(cols):
-        si = stats[f"s{i}"]
-        for j, (_, nj) in enumerate(cols):
-            sj = stats[f"s{j}"]
-            if not si or not sj:
-                r = None
-            elif i == j:
-                r = 1.0
-            else:
-                cov = stats[f"c{min(i, j)}_{max(i, j)}"]
-                r = None if cov is None else max(-1.0, min(1.0, cov / (si * sj)))
-            rows.append((ni, nj, r))
-    spark: SparkSession = wide.sparkSession
-    return spark.createDataFrame(rows, _MATRIX)
+    if not columns:
+        return wide.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
+    rows = wide.select(F.array(*(F.col(c).cast("double") for c, _ in columns)).alias("x")).where(F.forall("x", lambda v: v.isNotNull()))
+    middle = F.when(F.min("v") == F.max("v"), F.min("v")).otherwise(F.avg("v"))
+    means = np.zeros(len(columns))
+    for place, mean in rows.select(F.posexplode("x").alias("place", "v")).groupBy("place").agg(middle).collect():
+        means[place] = mean
+    low, high = np.triu_indices(len(columns))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(means), len(means)))
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(len(batch), -1) - means
+            total += x.T @ x
+        yield pa.record_batch({"a": low, "b": high, "product": total[low, high]})
+
+    products = rows.mapInArrow(multiply, "a long, b long, product double").groupBy("a", "b").agg(F.sum("product").alias("product"))
+    spread = F.broadcast(products.where("a = b").select(F.col("a").alias("place"), F.sqrt("product").alias("spread")))
+    names = F.array(*(F.lit(name) for _, name in columns))
+    corr = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("product") / F.col("s.spread") / F.col("t.spread"))))
+    pairs = products.join(spread.alias("s"), F.col("a") == F.col("s.place")).join(spread.alias("t"), F.col("b") == F.col("t.place")).select(
+        "a", "b", F.when((F.col("s.spread") > 0) & (F.col("t.spread") > 0), corr).alias("corr"))
+    both = pairs.unionByName(pairs.where("a < b").select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
+    return both.select(names[F.col("a").cast("int")].alias("col_a"), names[F.col("b").cast("int")].alias("col_b"), "corr")
 
 
 def correlated_pairs(matrix: DataFrame, threshold: float = 0.8) -> DataFrame:

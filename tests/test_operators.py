@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pregao.ml import metrics
@@ -127,3 +128,18 @@ def test_exact_rank_is_a_permutation(spark):
     for c in range(3):
         ranks = sorted(r._rank for r in ranked if r.cls == c)
         assert ranks == list(range(len(ranks)))
+
+
+def test_correlations_of_many_columns(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(80, 300)) + 1000
+    x[:, 7], x[:, 8], x[:, 9] = 0.1, x[:, 3], -x[:, 3]
+    wide = spark.createDataFrame([tuple(map(float, row)) for row in x], [f"c{i}" for i in range(300)]).repartition(3)
+    found = stats.correlation_matrix(wide, [(f"c{i}", f"name {i}") for i in range(300)]).toPandas()
+    got = found.pivot(index="col_a", columns="col_b", values="corr").loc[[f"name {i}" for i in range(300)], [f"name {i}" for i in range(300)]].to_numpy()
+    with np.errstate(invalid="ignore"):
+        want = np.corrcoef(x.T)
+    assert len(found) == 300 * 300 and np.isnan(got[7]).all() and np.isnan(got[:, 7]).all()
+    used = np.arange(300) != 7
+    assert np.allclose(got[used][:, used], want[used][:, used])
+    assert stats.correlation_matrix(wide.where("false"), [("c1", "one")]).where("corr is not null").count() == 0
