@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``secrets``    -- credentials found by one combined automaton.
 * ``packing``    -- sequences of related documents packed to a fixed window.
 * ``extraction`` -- main text of web pages by template deduction.
+* ``codes``      -- short codes for embeddings from a codebook for each part.
+* ``copies``     -- equal texts, merged within tasks before they meet.
+* ``resampling`` -- documents drawn to match a target corpus.
 
 ``jobs`` applies them to the tables of a data folder; ``batches``, ``shared``
 and ``components`` are helpers.
