@@ -160,6 +160,7 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     groups = written(near_duplicates(docs, key, text, shingle, radius).select(F.col(key).alias("id"), "component_id"), "simhash")
     heads = groups.where("id = component_id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    single = docs.join(heads.where("n = 1").hint("merge"), F.col(key) == F.col("id"), "left_semi")
-    repeated = docs.join(heads.where("n > 1"), F.col(key) == F.col("id"), "left_semi").dropDuplicates([key])
+    once, often = (heads.where(count).select(F.col("id").alias(key)) for count in ("n = 1", "n > 1"))
+    single = docs.join(once.hint("merge"), key, "left_semi")
+    repeated = docs.join(often, key, "left_semi").dropDuplicates([key])
     return single.unionByName(repeated).unionByName(docs.where(F.col(key).isNull()))

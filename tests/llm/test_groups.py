@@ -61,6 +61,8 @@ def test_near_duplicates_equal_brute_force(spark):
     kept = simhash.without_near_duplicates(again)
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(roots.tolist()))
     assert kept.where("doc_id is null").count() == 1 and kept.columns == docs.columns
+    clashing = again.withColumn("id", F.lit("x")).withColumn("n", F.lit(5))
+    assert simhash.without_near_duplicates(clashing).count() == kept.count()
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
