@@ -38,6 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mark."""
     hidden = docs.withColumn("text", secrets.hide_secrets(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return hidden
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
