@@ -11,6 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ SHORTEST, LONGEST = 3, 6
 HASH_BITS = 18
 #: Labelled texts that a model is fitted on at most; beyond that, an even sample by hash.
 MAX_TEXTS = 10_000
-#: N-grams that a model weighs: those whose counts depend most on the label.
-MAX_FEATURES = 1024
+#: Standard errors by which an n-gram's shares of toxic and of other texts differ at least, else it weighs nothing.
+EVIDENCE = 3.0
+#: Texts without regard to class that an n-gram is taken to occur in besides those seen, so that rare ones weigh little.
 SMOOTHING = 1.0
 PENALTY = 1e-3
-STEPS = 200
+STEPS = 30
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -43,7 +46,7 @@ def ngrams(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each hashed n-gram, most of them zero, and the intercept."""
+    """A weight for each hashed n-gram, and the intercept."""
 
     weights: np.ndarray
     intercept: float
@@ -84,14 +87,14 @@ def _class_counts(sample: DataFrame) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 max_texts: int = MAX_TEXTS, max_features: int = MAX_FEATURES) -> ToxicityModel:
+                 max_texts: int = MAX_TEXTS) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1.
 
     Only texts and labels are used.  The model is fitted on at most about
-    ``max_texts`` texts, an even sample by the hash of their key, and at most
-    ``max_features`` n-grams, so the fit takes 128 bytes a text.  Null
-    labels are left out; of several labels for a document the largest counts.
-    Without texts of both classes, every text scores the share of toxic ones,
+    ``max_texts`` texts, an even sample by the hash of their key, and weighs
+    every n-gram that depends on the label beyond chance, however many these
+    are.  Both classes count alike.  Null labels are left out; of several
+    labels for a document the largest counts.  Without texts of both classes, every text scores the share of toxic ones,
     or 0 if there are no labels at all.
     """
     sample = written(_sample(docs, labels, key, text, label, max_texts), "toxicity")
@@ -99,51 +102,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     texts = counts[:, -1]
     if not texts.all():
         return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 500.0 if texts[1] else -500.0)
-    shares = (counts[:, :-1] + SMOOTHING) / (texts[:, None] + 2 * SMOOTHING)
-    ratios = np.log(shares[1] / shares[0])
-    common = (counts.sum(0)[:-1] + SMOOTHING) / (texts.sum() + 2 * SMOOTHING)
-    strength = np.abs(shares[1] - shares[0]) / np.sqrt(common * (1 - common))
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:max_features])
-    place = np.full(1 << HASH_BITS, -1)
-    place[chosen] = np.arange(len(chosen))
-
-    def features(batches):
-        for batch in batches:
-            for part in slices(batch):
-                rows = np.zeros((len(part), len(chosen)), bool)
-                for row, value in zip(rows, part.column(1).to_pylist(), strict=True):
-                    at = place[ngrams(value)]
-                    row[at[at >= 0]] = True
-                yield {"toxic": part.column(0), "features": [r.tobytes() for r in np.packbits(rows, axis=1)]}
-
-    table = map_arrays(sample, "toxic int, features binary", features).toArrow()
-    packed = np.frombuffer(b"".join(table["features"].to_pylist()), np.uint8).reshape(len(table), -1)
-    weights, intercept = _logistic(packed, ratios[chosen].astype(np.float32), table["toxic"].to_numpy() > 0)
-    full = np.zeros(1 << HASH_BITS, np.float32)
-    full[chosen] = weights
-    return ToxicityModel(full, intercept)
-
-
-def _logistic(packed: np.ndarray, ratios: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of the features by accelerated gradient descent; both classes count alike."""
-    importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()).astype(np.float32)
-    parts = np.array_split(np.arange(len(packed)), max(1, len(packed) // 2000))
-    unpack = lambda rows: np.unpackbits(packed[rows], axis=1, count=len(ratios)) * ratios
-    size = sum(float((importance[r] * (np.square(unpack(r)).sum(1) + 1)).sum()) for r in parts)
-    rate = 4 / size
-    weights = ahead = np.zeros(len(ratios) + 1, np.float32)
-    for step in range(STEPS):
-        slope = PENALTY * ahead
-        slope[-1] = 0
-        for rows in parts:
-            x = unpack(rows)
-            miss = importance[rows] * (1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -50, 50))) - toxic[rows])
-            slope[:-1] += miss @ x
-            slope[-1] += miss.sum()
-        new = ahead - rate * slope
-        ahead = new + step / (step + 3) * (new - weights)
-        weights = new
-    return weights[:-1] * ratios, float(weights[-1])
+    seen, shares = counts[:, :-1].sum(0), counts[:, :-1] / texts[:, None]
+    common = seen / texts.sum()
+    chance = np.sqrt(np.maximum(common * (1 - common), 1e-12) * texts.sum() / texts.prod())
+    telling = np.abs(shares[1] - shares[0]) >= EVIDENCE * chance
+    ratios = np.where(telling, np.log((shares[1] + SMOOTHING / texts.sum()) / (shares[0] + SMOOTHING / texts.sum())), 0)
+    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+
+    def features(value):
+        found = np.unique(ngrams(value))
+        found = found[shared.value[found] != 0]
+        return SparseVector(1 << HASH_BITS, found, shared.value[found])
+
+    half = F.when(F.col("toxic") > 0, 0.5 / float(texts[1])).otherwise(0.5 / float(texts[0]))
+    rows = sample.select((F.col("toxic") > 0).cast("double").alias("label"), F.udf(features, VectorUDT())("text").alias("features"), half.alias("weight"))
+    fitted = LogisticRegression(weightCol="weight", regParam=PENALTY, standardization=False, maxIter=STEPS).fit(rows)
+    return ToxicityModel((fitted.coefficients.toArray() * ratios).astype(np.float32), fitted.intercept)
 
 
 def toxicity_score(model: ToxicityModel, docs: DataFrame, text: str = "text") -> Column:
