@@ -1,5 +1,8 @@
 """Fixed windows of related documents, found with an inverted index for each shard of a corpus.
 
+Documents are first ordered by the pair of telling tokens that most binds them
+to others, so that related ones meet in a shard; a frequent pair may fill many.
+
 A window starts with a document that isn't used yet.  The index ranks the
 unused ones of the shard by BM25 against it, and they fill the window in that
 order.  The last is cut where the window ends; its rest starts the next one.
@@ -19,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregao.llm.batches import map_arrays, slices
+from pregao.llm.shared import written
 from pregao.llm.wordpieces import WordPieces
 
 WINDOW = 2048
 #: A shard is full at so many documents or tokens.
 SHARD_TEXTS, SHARD_TOKENS = 1024, 1 << 21
+#: Tokens of a document that are paired up to find related ones.
+TELLING = 8
 #: Id that ends every document.
 END = 1
 K1, B = 1.2, 0.75
@@ -78,8 +84,6 @@ class Packer:
 
     def _put(self, piece: Piece) -> Iterator[Piece]:
         piece.sequence, piece.offset = self.sequence, self.window - self.room
-        if not self.open:
-            self.seed = piece.ids
         self.open.append(piece)
         self.room -= len(piece.ids)
         if not self.room:
@@ -104,6 +108,8 @@ class Packer:
                     return
                 used[i], ids, done = True, texts[i], 0
                 while done < len(ids):
+                    if not self.open:
+                        self.seed = ids
                     cut = ids[done:done + self.room]
                     yield from self._put(Piece(keys[i], done, cut, len(ids)))
                     done += len(cut)
@@ -151,24 +157,17 @@ def pack_related(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     the document before it), ``length``, ``ids`` (packed unsigned 32-bit
     integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     A document's ids end with ``END``, which is all that a null or empty text
-    has.  Repeated rows are packed each.  ``docs`` should be a stored table: a
-    task that is run again then packs the same rows in the same order.
+    has.  Repeated rows are packed each.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    encoded = written(_encoded(docs.select(F.col(key).alias("key"), F.col(text)), tokenizer_file), "tokens")
+    placed = (encoded.join(written(_topics(encoded), "topics"), "row", "left")
+              .repartitionByRange("topic", "row").sortWithinPartitions("topic", "row"))
 
     def pack(batches):
-        encoder = WordPieces(definition.value)
         packer = Packer(window, TaskContext.get().partitionId() << 40)
-        end = np.array([END], "<u4")
-
-        def rows():
-            for batch in batches:
-                for part in slices(batch):
-                    ids = encoder.encode(part.column(1).to_pylist())
-                    yield from zip(part.column(0).to_pylist(), (np.append(i, end) for i in ids), strict=True)
-
-        for keys, texts in _shards(rows()):
+        rows = (row for batch in batches for part in slices(batch)
+                for row in zip(part.column(0).to_pylist(), map(_ids, part.column(1).to_pylist()), strict=True))
+        for keys, texts in _shards(rows):
             yield columns(packer.add(keys, texts))
         yield columns(packer.close())
 
@@ -179,5 +178,80 @@ def pack_related(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                 "sequence_id": [p.sequence for p in found], "offset": [p.offset for p in found]}
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_arrays(docs.select(F.col(key), F.col(text)), f"key {kind}, start long, length long, ids binary, "
+    return map_arrays(placed.select("key", "ids"), f"key {kind}, start long, length long, ids binary, "
                       "doc_tokens long, sequence_id long, offset long", pack).withColumnRenamed("key", key)
+
+
+def _ids(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, "<u4")
+
+
+def _encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``row`` (a number of its own), ``key`` and packed ``ids`` of each document."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encode(batches):
+        encoder, row, end = WordPieces(definition.value), TaskContext.get().partitionId() << 40, np.array([END], "<u4")
+        for batch in batches:
+            for part in slices(batch):
+                ids = [np.append(i, end).astype("<u4").tobytes() for i in encoder.encode(part.column(1).to_pylist())]
+                yield {"row": np.arange(row, row + len(ids)), "key": part.column(0), "ids": ids}
+                row += len(ids)
+
+    return map_arrays(docs, f"row long, key {docs.schema['key'].dataType.simpleString()}, ids binary", encode)
+
+
+def _spread(encoded: DataFrame) -> np.ndarray:
+    """How many documents hold each token; as long as the tokenizer's vocabulary."""
+
+    def count(batches):
+        total = np.zeros(END + 1, np.int64)
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                tokens = np.unique(_ids(packed))
+                if tokens[-1] >= len(total):
+                    total = np.pad(total, (0, int(tokens[-1])))
+                total[tokens] += 1
+        seen = np.flatnonzero(total)
+        yield {"token": seen, "n": total[seen]}
+
+    table = map_arrays(encoded.select("ids"), "token long, n long", count).groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    tokens = table["token"].to_numpy()
+    spread = np.zeros(max(tokens, default=END) + 1, np.int64)
+    spread[tokens] = table["n"].to_numpy()
+    return spread
+
+
+def _topics(encoded: DataFrame) -> DataFrame:
+    """``row, topic``: the pair of telling tokens that most binds a document to others.
+
+    A pair binds by the number of documents that share it, and by how far that
+    exceeds chance.  Documents that share no pair have no topic.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(_spread(encoded))
+
+    def pair_up(batches):
+        spread = shared.value
+        documents = spread[END]
+        worth = np.where(spread > 1, np.log(np.maximum((documents - spread + 0.5) / (spread + 0.5), 1)), 0)
+        sides = [np.triu_indices(n, 1) for n in range(TELLING + 1)]
+        for batch in batches:
+            rows, pairs, chances = [], [], []
+            for row, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                tokens, counts = np.unique(_ids(packed), return_counts=True)
+                weights = worth[tokens] * counts / (counts + K1)
+                best = np.argsort(-weights, kind="stable")[:TELLING]
+                best = np.sort(tokens[best[weights[best] > 0]]).astype(np.int64)
+                one, other = (best[side] for side in sides[len(best)])
+                rows.append(np.full(len(one), row))
+                pairs.append(one << 32 | other)
+                chances.append(spread[one] * spread[other] / documents)
+            if rows:
+                yield {"row": np.concatenate(rows), "topic": np.concatenate(pairs), "chance": np.concatenate(chances)}
+
+    pairs = written(map_arrays(encoded.select("row", "ids"), "row long, topic long, chance double", pair_up), "pairs")
+    bound = (pairs.groupBy("topic").agg(F.count("*").alias("n"), F.min("chance").alias("chance")).where("n > 1")
+             .select("topic", (F.log1p(F.col("n") / F.col("chance")) * (F.col("n") - 1)).alias("bond")))
+    return pairs.select("row", "topic").join(bound, "topic").groupBy("row").agg(
+        F.max(F.struct("bond", "topic"))["topic"].alias("topic"))
