@@ -13,10 +13,12 @@ no padding.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ WINDOW = 2048
 SHARD_TEXTS, SHARD_TOKENS = 1024, 1 << 21
 #: Tokens of a document that are paired up to find related ones.
 TELLING = 8
+#: Documents up to which their topics, 16 bytes each, are broadcast.
+FEW_TOPICS = 2_000_000
 #: Id that ends every document.
 END = 1
 K1, B = 1.2, 0.75
@@ -159,14 +163,20 @@ def pack_related(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     A document's ids end with ``END``, which is all that a null or empty text
     has.  Repeated rows are packed each.
     """
-    encoded = written(_encoded(docs.select(F.col(key).alias("key"), F.col(text)), tokenizer_file), "tokens")
-    placed = (encoded.join(written(_topics(encoded), "topics"), "row", "left")
-              .repartitionByRange("topic", "row").sortWithinPartitions("topic", "row"))
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    kind = "<u2" if len(json.loads(definition)["model"]["vocab"]) <= 1 << 16 else "<u4"
+    stored = written(_encoded(docs.select(F.col(key).alias("key"), F.col(text)), definition, kind), "tokens")
+    encoded = stored.where("ids is not null").drop("spread")
+    topics = written(_topics(encoded, _spread(stored), kind), "topics")
+    if topics.count() <= FEW_TOPICS:
+        topics = F.broadcast(topics)
+    placed = encoded.join(topics, "row", "left").repartitionByRange("topic", "row").sortWithinPartitions("topic", "row")
 
     def pack(batches):
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         rows = (row for batch in batches for part in slices(batch)
-                for row in zip(part.column(0).to_pylist(), map(_ids, part.column(1).to_pylist()), strict=True))
+                for row in zip(part.column(0).to_pylist(), _unpacked(part.column(1), kind), strict=True))
         for keys, texts in _shards(rows):
             yield columns(packer.add(keys, texts))
         yield columns(packer.close())
@@ -174,62 +184,59 @@ def pack_related(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def columns(pieces: Iterator[Piece]) -> dict:
         found = list(pieces)
         return {"key": [p.key for p in found], "start": [p.start for p in found], "length": [len(p.ids) for p in found],
-                "ids": [p.ids.tobytes() for p in found], "doc_tokens": [p.doc_tokens for p in found],
+                "ids": [p.ids.astype("<u4").tobytes() for p in found], "doc_tokens": [p.doc_tokens for p in found],
                 "sequence_id": [p.sequence for p in found], "offset": [p.offset for p in found]}
 
-    kind = docs.schema[key].dataType.simpleString()
-    return map_arrays(placed.select("key", "ids"), f"key {kind}, start long, length long, ids binary, "
+    return map_arrays(placed.select("key", "ids"), f"key {docs.schema[key].dataType.simpleString()}, start long, length long, ids binary, "
                       "doc_tokens long, sequence_id long, offset long", pack).withColumnRenamed("key", key)
 
 
-def _ids(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, "<u4")
+def _unpacked(column: pa.Array, kind: str) -> Iterator[np.ndarray]:
+    return (np.frombuffer(ids, kind) for ids in column.to_pylist())
 
 
-def _encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``row`` (a number of its own), ``key`` and packed ``ids`` of each document."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+def _encoded(docs: DataFrame, definition: str, kind: str) -> DataFrame:
+    """``row`` (a number of its own), ``key`` and ``ids``, packed integers of ``kind``, of each document.
+
+    Each partition ends with a row without ``ids``, whose ``spread`` tells how
+    many of its documents hold each token.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
-        encoder, row, end = WordPieces(definition.value), TaskContext.get().partitionId() << 40, np.array([END], "<u4")
+        encoder, row, spread = WordPieces(shared.value), TaskContext.get().partitionId() << 40, np.zeros(END + 1, np.int64)
         for batch in batches:
             for part in slices(batch):
-                ids = [np.append(i, end).astype("<u4").tobytes() for i in encoder.encode(part.column(1).to_pylist())]
-                yield {"row": np.arange(row, row + len(ids)), "key": part.column(0), "ids": ids}
-                row += len(ids)
+                texts = [np.append(ids, END).astype(kind) for ids in encoder.encode(part.column(1).to_pylist())]
+                for ids in texts:
+                    tokens = np.unique(ids)
+                    if tokens[-1] >= len(spread):
+                        spread = np.pad(spread, (0, int(tokens[-1]) + 1 - len(spread)))
+                    spread[tokens] += 1
+                yield {"row": np.arange(row, row + len(texts)), "key": part.column(0), "ids": [t.tobytes() for t in texts],
+                       "spread": [None] * len(texts)}
+                row += len(texts)
+        yield {"row": [None], "key": [None], "ids": [None], "spread": [spread.tolist()]}
 
-    return map_arrays(docs, f"row long, key {docs.schema['key'].dataType.simpleString()}, ids binary", encode)
+    return map_arrays(docs, f"row long, key {docs.schema['key'].dataType.simpleString()}, ids binary, spread array<long>", encode)
 
 
-def _spread(encoded: DataFrame) -> np.ndarray:
+def _spread(stored: DataFrame) -> np.ndarray:
     """How many documents hold each token; as long as the tokenizer's vocabulary."""
-
-    def count(batches):
-        total = np.zeros(END + 1, np.int64)
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                tokens = np.unique(_ids(packed))
-                if tokens[-1] >= len(total):
-                    total = np.pad(total, (0, int(tokens[-1])))
-                total[tokens] += 1
-        seen = np.flatnonzero(total)
-        yield {"token": seen, "n": total[seen]}
-
-    table = map_arrays(encoded.select("ids"), "token long, n long", count).groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    tokens = table["token"].to_numpy()
-    spread = np.zeros(max(tokens, default=END) + 1, np.int64)
-    spread[tokens] = table["n"].to_numpy()
+    counts = stored.where("ids is null").select(F.posexplode("spread").alias("token", "n")).groupBy("token").agg(F.sum("n").alias("n"))
+    table = counts.toArrow()
+    spread = np.zeros(max(len(table), END + 1), np.int64)
+    spread[table["token"].to_numpy()] = table["n"].to_numpy()
     return spread
 
 
-def _topics(encoded: DataFrame) -> DataFrame:
+def _topics(encoded: DataFrame, spread: np.ndarray, kind: str) -> DataFrame:
     """``row, topic``: the pair of telling tokens that most binds a document to others.
 
     A pair binds by the number of documents that share it, and by how far that
     exceeds chance.  Documents that share no pair have no topic.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(_spread(encoded))
+    shared = encoded.sparkSession.sparkContext.broadcast(spread)
 
     def pair_up(batches):
         spread = shared.value
@@ -238,8 +245,8 @@ def _topics(encoded: DataFrame) -> DataFrame:
         sides = [np.triu_indices(n, 1) for n in range(TELLING + 1)]
         for batch in batches:
             rows, pairs, chances = [], [], []
-            for row, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens, counts = np.unique(_ids(packed), return_counts=True)
+            for row, ids in zip(batch.column(0).to_pylist(), _unpacked(batch.column(1), kind), strict=True):
+                tokens, counts = np.unique(ids, return_counts=True)
                 weights = worth[tokens] * counts / (counts + K1)
                 best = np.argsort(-weights, kind="stable")[:TELLING]
                 best = np.sort(tokens[best[weights[best] > 0]]).astype(np.int64)
