@@ -94,8 +94,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ``max_texts`` texts, an even sample by the hash of their key, and weighs
     every n-gram that depends on the label beyond chance, however many these
     are.  Both classes count alike.  Null labels are left out; of several
-    labels for a document the largest counts.  Without texts of both classes, every text scores the share of toxic ones,
-    or 0 if there are no labels at all.
+    labels for a document the largest counts.  Without such n-grams or texts
+    of both classes, every text scores the share of toxic ones, or 0 if there
+    are no labels at all.
     """
     sample = written(_sample(docs, labels, key, text, label, max_texts), "toxicity")
     counts = _class_counts(sample)
@@ -106,18 +107,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     common = seen / texts.sum()
     chance = np.sqrt(np.maximum(common * (1 - common), 1e-12) * texts.sum() / texts.prod())
     telling = np.abs(shares[1] - shares[0]) >= EVIDENCE * chance
+    if not telling.any():
+        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), float(np.log(texts[1] / texts[0])))
     ratios = np.where(telling, np.log((shares[1] + SMOOTHING / texts.sum()) / (shares[0] + SMOOTHING / texts.sum())), 0)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    telling = ratios != 0
+    number = int(telling.sum())
+    shared = docs.sparkSession.sparkContext.broadcast((ratios, np.cumsum(telling) - 1))
 
     def features(value):
         found = np.unique(ngrams(value))
-        found = found[shared.value[found] != 0]
-        return SparseVector(1 << HASH_BITS, found, shared.value[found])
+        scales, places = shared.value
+        found = found[scales[found] != 0]
+        return SparseVector(number, places[found], scales[found])
 
     half = F.when(F.col("toxic") > 0, 0.5 / float(texts[1])).otherwise(0.5 / float(texts[0]))
     rows = sample.select((F.col("toxic") > 0).cast("double").alias("label"), F.udf(features, VectorUDT())("text").alias("features"), half.alias("weight"))
     fitted = LogisticRegression(weightCol="weight", regParam=PENALTY, standardization=False, maxIter=STEPS).fit(rows)
-    return ToxicityModel((fitted.coefficients.toArray() * ratios).astype(np.float32), fitted.intercept)
+    ratios[telling] *= fitted.coefficients.toArray()
+    return ToxicityModel(ratios.astype(np.float32), fitted.intercept)
 
 
 def toxicity_score(model: ToxicityModel, docs: DataFrame, text: str = "text") -> Column:
