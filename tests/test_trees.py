@@ -50,6 +50,26 @@ def test_random_thresholds_vary_and_split_completely():
         assert trees.ends(x, tree, [81])[:, 0].tolist() == [y.mean()] * 80
 
 
+@pytest.mark.parametrize("random_thresholds", [False, True])
+def test_trees_grown_side_by_side_equal_trees_grown_alone(random_thresholds):
+    rng = np.random.default_rng(3)
+    x, y, w = np.round(rng.normal(size=(90, 4)), 1), rng.integers(0, 2, 90).astype(float), rng.poisson(1, (90, 5)).astype(float)
+    w[:, 2] = y  # a sample of one class
+    rngs = lambda: [np.random.default_rng(i) for i in range(5)]
+    together = trees.grow_together(x, y, w, 2, random_thresholds, rngs(), trees.by_value(x))
+    for tree, drawn, own in zip(together, w.T, rngs(), strict=True):
+        alone = trees.grow_branch(x[drawn > 0], y[drawn > 0], drawn[drawn > 0], 2, random_thresholds, own)
+        assert {name: values.tolist() for name, values in tree.items()} == {name: values.tolist() for name, values in alone.items()}
+
+
+def test_several_trees_share_one_copy_of_their_rows(spark, rows):
+    data = rows.withColumn("forest", F.lit(0)).withColumn("subset", F.lit(2))
+    growth = trees.Growth(10, subset=2)
+    alone, shared = ({(r.tree + i, tuple(r.x)): n for r in trees.samples(data, growth, together).collect() for i, n in enumerate(r.w) if n and r.tree + i < 10}
+                     for together in (1, 4))
+    assert trees.samples(data, growth, 4).count() == 3 * 400 and alone == shared
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     rng = np.random.default_rng(4)
