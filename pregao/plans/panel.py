@@ -51,14 +51,17 @@ class PanelBuild:
             self.raw("statement_files"), self.raw("statement_lines"), self.raw("universe"),
             self.landing_dir).rows, "statements")
 
+    @cached_property
+    def raw_quotes(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.base_dir, "quotes"))
+
     @cached_property
     def quotes(self) -> DataFrame:
-        raw = self.spark.read.parquet(table_path(self.base_dir, "quotes"))
-        return ingest.ingest_quotes(raw).rows
+        return ingest.ingest_quotes(self.raw_quotes).rows
 
     @cached_property
     def complete(self) -> DataFrame:
-        return quality.complete_tickers(self.raw("universe"), self.raw("quotes"))
+        return self.stages.keep(quality.complete_tickers(self.raw("universe"), self.raw("quotes")), "complete")
 
     @cached_property
     def screened(self) -> DataFrame:
@@ -66,7 +69,7 @@ class PanelBuild:
 
     @cached_property
     def conformance(self) -> DataFrame:
-        return quality.conform_to_anchor(self.screened, self.anchor)
+        return self.stages.keep(quality.conform_to_anchor(self.screened, self.anchor), "conformance")
 
     @cached_property
     def conforming(self) -> DataFrame:
@@ -75,24 +78,30 @@ class PanelBuild:
 
     @cached_property
     def names(self) -> DataFrame:
-        return reshape.disambiguate_accounts(self.conforming)
+        return self.stages.keep(reshape.disambiguate_accounts(self.conforming), "names")
 
     @cached_property
     def columns(self) -> list[str]:
         return reshape.panel_columns(self.names, self.anchor)
 
+    @cached_property
+    def named(self) -> DataFrame:
+        return reshape.named_statements(self.conforming, self.names)
+
     @cached_property
     def cells(self) -> DataFrame:
-        named = reshape.named_statements(self.conforming, self.names)
-        return reshape.panel_cells(named, self.columns)
+        return reshape.panel_cells(self.named, self.columns)
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return self.cells.select("ticker", "period_end").distinct()
+        return self.stages.keep(self.named.select("ticker", "period_end").distinct(), "pairs")
 
     @cached_property
     def priced(self) -> DataFrame:
-        return timeseries.attach_prices(self.pairs, self.quotes)
+        """Only quotes of period ends, which are few calendar days, are searched for repeated rows."""
+        ends = F.broadcast(self.pairs.select("period_end").distinct())
+        quoted = self.raw_quotes.join(ends, F.col("quote_date").try_cast("date") == F.col("period_end"), "left_semi")
+        return self.stages.keep(timeseries.attach_prices(self.pairs, ingest.ingest_quotes(quoted).rows), "priced")
 
     @cached_property
     def priced_cells(self) -> DataFrame:

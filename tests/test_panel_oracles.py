@@ -54,3 +54,10 @@ def test_panel_fails_when_anchor_is_screened_out(spark, odd_dir):
     # anchor company does not survive the completeness screen.
     with pytest.raises(ValueError, match="anchor"):
         panel.build_clean_panel(spark, odd_dir)
+
+
+def test_panel_steps_are_computed_once(spark, sf0001):
+    """What several later steps read is stored, so that quotes and statements are not gone through again for each."""
+    build = panel.PanelBuild(spark, sf0001)
+    for step in (build.complete, build.conformance, build.names, build.pairs, build.priced):
+        assert all(build.stages.root in file for file in step.inputFiles())
