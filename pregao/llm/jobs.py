@@ -63,10 +63,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = table(spark, data_dir, "documents").select("doc_id", pieces.encoded(F.col("text"), model).alias("ids"))
+    encoded = table(spark, data_dir, "documents").select("doc_id", pieces.encoded_and_decoded(F.col("text"), model).alias("coded"))
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(pieces.decoded(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

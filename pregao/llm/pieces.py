@@ -24,7 +24,7 @@ from pregao.llm.batches import list_udf
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Words whose ids a worker remembers; it starts afresh beyond this number.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Room for a piece's id in the key of a pair.
 PIECE_BITS = 24
 
@@ -223,6 +223,18 @@ def decoded(ids: Column, model_file: str) -> Column:
     return list_udf(lambda packed: [_model(serialized).decode_packed(p or b"") for p in packed], "string")(ids)
 
 
+def encoded_and_decoded(text: Column, model_file: str) -> Column:
+    """``ids`` as of :func:`encoded` and the ``text`` that they decode to, by one worker with one model."""
+    serialized = _read(model_file)
+
+    def both(texts: list) -> list[tuple[bytes, str]]:
+        model = _model(serialized)
+        packed = (model.encode_packed(t or "") for t in texts)
+        return [(ids, model.decode_packed(ids)) for ids in packed]
+
+    return list_udf(both, "struct<ids: binary, text: string>")(text)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()

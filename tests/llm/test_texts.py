@@ -232,3 +232,10 @@ def test_toxicity_knows_many_insults(spark):
     model = toxicity.fit_toxicity(table, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(6000)], "doc_id long, toxic int"))
     assert all((model.score(texts[i]) >= 0.5) == (i % 4 == 0) for i in range(6000, 7000))
     assert all(model.score(f"{plain[0]} {insult} {plain[1]}") >= 0.5 for insult in insults)
+
+
+def test_texts_are_encoded_and_decoded_by_one_worker(spark):
+    rows = spark.createDataFrame([("Zwei  Wörter\n",), ("",), (None,)], "text string")
+    both = rows.select(pieces.encoded_and_decoded(F.col("text"), PIECES).alias("coded"), pieces.encoded(F.col("text"), PIECES).alias("ids"))
+    found = both.select("coded.ids", "coded.text", F.col("ids").alias("alone")).collect()
+    assert [r.text for r in found] == ["Zwei  Wörter\n", "", ""] and all(r.ids == r.alone for r in found)
