@@ -7,15 +7,20 @@ their merges.  The encoder therefore walks a text once, notes the last piece of
 each prefix, and reads the ids backwards from the end.
 
 Pieces never hold a space mark after another character, so texts are encoded a
-word at a time and repeated words are looked up.
+word at a time and repeated words are looked up.  New words of Latin-1
+characters are walked together, all those of one length at once.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 from struct import pack
 
+import numpy as np
 from pyspark.sql import Column
 from sentencepiece import sentencepiece_model_pb2
 
@@ -25,6 +30,12 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Words whose ids a worker remembers; it starts afresh beyond this number.
 REMEMBERED = 1 << 18
+#: Characters of texts whose words are encoded together.
+TOGETHER = 1 << 20
+#: Words of more characters are walked alone and not remembered.
+LONG = 64
+#: Pairs of pieces whose fit the joint walk remembers, as a power of two; a new pair takes the place of an old one.
+PAIR_SLOT_BITS = 21
 #: Room for a piece's id in the key of a pair.
 PIECE_BITS = 24
 
@@ -49,6 +60,11 @@ class PieceModel:
         self.ids = {n: i for i, n in enumerate(self.names) if self.kinds[i] == NORMAL and n.strip(MARK) or n == MARK}
         self.rank = {n: -proto.pieces[i].score for n, i in self.ids.items()}
         self.characters = {n for n in self.ids if len(n) == 1}
+        plain = [chr(c) for c in range(0x100) if c != ord(" ")]
+        self.plain = {c for c in plain if c in self.characters} | {MARK}
+        #: A character that is no piece parts the words beside it.
+        alone = re.escape("".join(c for c in plain if c not in self.characters))
+        self.cut = re.compile(f"{MARK}*[^{MARK}{alone}]+|{MARK}+" + (f"|[{alone}]" if alone else ""))
         self.words: dict[str, bytes] = {}
         self.splits: dict[str, tuple[str, str] | None] = {}
         self.steps: dict[str, tuple[str, list[tuple[int, int]]]] = {}
@@ -169,22 +185,109 @@ class PieceModel:
             marks -= size
         return spaces + ids
 
-    def encode_packed(self, text: str) -> bytes:
-        """Ids of ``text`` with begin and end, as little-endian unsigned 32-bit integers."""
-        packed = []
-        if text:
-            known = self.words
-            for word in WORDS.findall(MARK + text.replace(" ", MARK)):
-                ids = known.get(word)
-                if ids is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    found = self.encode_word(word)
-                    ids = pack(f"<{len(found)}I", *found)
-                    if len(word) < 64:
-                        known[word] = ids
-                packed.append(ids)
-        return b"".join((self.begin.to_bytes(4, "little"), *packed, self.end.to_bytes(4, "little")))
+    @cached_property
+    def automaton(self) -> tuple[np.ndarray, np.ndarray]:
+        """The steps of :meth:`step` for Latin-1 characters as tables.
+
+        The first has the next state by state and character, the second the
+        pieces that end in a state, longest first.  A space stands for the mark.
+        """
+        names = sorted((s for s in self.starts if self.plain.issuperset(s)), key=len)
+        number = {"": 0} | {s: i for i, s in enumerate(names, 1)}
+        code = lambda c: ord(" ") if c == MARK else ord(c)
+        step = np.zeros((len(number), 0x100), np.min_scalar_type(len(number)))
+        ends = np.full((len(number), max(self.lengths) + 1), -1, np.int32)
+        shorter = np.zeros(len(number), step.dtype)
+        levels = defaultdict(list)
+        for s in names:
+            valid = s in self.ids and (len(s) == 1 or self.parts(s))
+            levels[len(s)].append((number[s], number[s[:-1]], code(s[-1]), self.ids[s] if valid else -1))
+        for size, level in sorted(levels.items()):
+            state, before, character, piece = np.array(level).T
+            shorter[state] = step[shorter[before], character] if size > 1 else 0
+            step[before, character] = state
+            step[state], ends[state] = step[shorter[state]], ends[shorter[state]]
+            own = piece >= 0
+            ends[state[own], 1:] = ends[state[own], :-1]
+            ends[state[own], 0] = piece[own]
+        return step, ends
+
+    @cached_property
+    def pair_slots(self) -> np.ndarray:
+        """Pairs looked up of late, each with whether it fits as its lowest bit."""
+        return np.full(1 << PAIR_SLOT_BITS, -1, np.int64)
+
+    def fit_together(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """:meth:`may_follow` for arrays of ids; anything may follow the start of a word (-1)."""
+        pairs = before.astype(np.int64) << PIECE_BITS | piece
+        at = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_SLOT_BITS)).view(np.int64)
+        held = self.pair_slots[at]
+        fits, first = (held & 1).astype(bool), before < 0
+        new = np.flatnonzero((held >> 1 != pairs) & ~first)
+        if len(new):
+            _, one, every = np.unique(pairs[new], return_index=True, return_inverse=True)
+            one = new[one]
+            found = np.array([self.may_follow(self.names[a], self.names[b])
+                              for a, b in zip(before[one].tolist(), piece[one].tolist(), strict=True)])
+            self.pair_slots[at[one]] = pairs[one] << 1 | found
+            fits[new] = found[every]
+        return fits | first
+
+    def encode_together(self, words: list[str]) -> Iterator[bytes]:
+        """Packed ids of words of one length whose characters are all in ``plain``."""
+        step, ends = self.automaton
+        lengths = np.array(self.lengths)
+        characters = np.frombuffer("".join(words).replace(MARK, " ").encode("latin-1"), np.uint8).reshape(len(words), -1)
+        rows, size = np.arange(len(words)), characters.shape[1]
+        state, last = np.zeros(len(words), step.dtype), np.full((len(words), size + 1), -1, np.int32)
+        for end in range(1, size + 1):
+            state = step[state, characters[:, end - 1]]
+            left, choice = rows, 0
+            while len(left):
+                piece = ends[state[left], choice]
+                fit = self.fit_together(last[left, end - lengths[piece]], piece)
+                last[left[fit], end] = piece[fit]
+                left, choice = left[~fit], choice + 1
+        used, left, at = np.zeros(last.shape, bool), rows, np.full(len(words), size)
+        while len(left):
+            used[left, at] = True
+            at = at - lengths[last[left, at]]
+            left, at = left[at > 0], at[at > 0]
+        packed, stops = last[used].astype("<u4").tobytes(), (4 * used.sum(1).cumsum()).tolist()
+        return (packed[a:b] for a, b in zip([0, *stops], stops, strict=False))
+
+    def _learn(self, words: set[str]) -> None:
+        """Adds the ids of ``words`` to those known."""
+        sizes = defaultdict(list)
+        for word in words:
+            if len(word) <= LONG and self.plain.issuperset(word) and not word.startswith(MARK, 1):
+                sizes[len(word)].append(word)
+            else:
+                ids = self.encode_word(word)
+                self.words[word] = pack(f"<{len(ids)}I", *ids)
+        for same in sizes.values():
+            self.words.update(zip(same, self.encode_together(same), strict=True))
+
+    def encode_packed(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text with begin and end, as little-endian unsigned 32-bit integers."""
+        begin, end = (i.to_bytes(4, "little") for i in (self.begin, self.end))
+        start = 0
+        while start < len(texts):
+            stop, size = start, 0
+            while stop < len(texts) and (stop == start or size + len(texts[stop] or "") <= TOGETHER):
+                size += len(texts[stop] or "")
+                stop += 1
+            cut = [self.cut.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts[start:stop]]
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            new = set(chain.from_iterable(cut)).difference(self.words)
+            self._learn(new)
+            for words in cut:
+                yield b"".join((begin, *map(self.words.__getitem__, words), end))
+            for word in new:
+                if len(word) > LONG:
+                    del self.words[word]
+            start = stop
 
     @cached_property
     def surfaces(self) -> list[bytes]:
@@ -199,9 +302,6 @@ class PieceModel:
         return found.removeprefix(b" ").decode("utf-8", "replace")
 
 
-WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-
-
 @lru_cache(maxsize=2)
 def _model(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
@@ -214,7 +314,7 @@ def encoded(text: Column, model_file: str) -> Column:
     file is read where the job starts; its half a megabyte goes out with the task.
     """
     serialized = _read(model_file)
-    return list_udf(lambda texts: [_model(serialized).encode_packed(t or "") for t in texts], "binary")(text)
+    return list_udf(lambda texts: [*_model(serialized).encode_packed(texts)], "binary")(text)
 
 
 def decoded(ids: Column, model_file: str) -> Column:
@@ -229,8 +329,7 @@ def encoded_and_decoded(text: Column, model_file: str) -> Column:
 
     def both(texts: list) -> list[tuple[bytes, str]]:
         model = _model(serialized)
-        packed = (model.encode_packed(t or "") for t in texts)
-        return [(ids, model.decode_packed(ids)) for ids in packed]
+        return [(ids, model.decode_packed(ids)) for ids in model.encode_packed(texts)]
 
     return list_udf(both, "struct<ids: binary, text: string>")(text)
 

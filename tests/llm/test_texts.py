@@ -42,6 +42,18 @@ def test_pieces_equal_the_library(spark):
         assert row.again == model.decode(want)
 
 
+def test_new_words_are_walked_together(monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    with open(PIECES, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    alone = []
+    monkeypatch.setattr(pieces.PieceModel, "last_pieces", lambda self, word: alone.append(word))
+    texts = [" ".join(word[:20] for word in text.split()) for text in mixed(["th", "ing", " ", "é", "ee", "ß", "http", "0", "Ñ", "."])]
+    for text, ids in zip(texts, model.encode_packed(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+    assert not alone
+
+
 def test_word_ids_equal_the_library():
     texts = ODD + mixed(["the", "ab", "'ll", "We'LL", " ", "\n", "É", "ß", "İ", "Σ", "12", "日", "!!", "…", "²", "|"])
     want = Tokenizer.from_file(WORDS).encode_batch([t or "" for t in texts], add_special_tokens=False)
