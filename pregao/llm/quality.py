@@ -5,7 +5,7 @@ script, and grows with the corpus.  Spark counts every n-gram of every document.
 If there are few, their probabilities are broadcast; else Spark computes them,
 the most frequent ones are broadcast, and the others are joined to the texts
 that hold them.  Documents whose perplexity lies outside the band of their
-language are rejected.
+language are rejected, and so are those full of symbols.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Symbols for every hundred words beyond which a text is no running text.
+MAX_SYMBOL_PERCENT = 10
 #: Room of the band on either side of the middle half of a language's documents, in widths of that half.
 BAND = 4.0
 #: Languages up to which their bands are broadcast.
@@ -242,9 +244,10 @@ def _with_verdict(scored: DataFrame, stored: DataFrame) -> DataFrame:
     bands = written(bands, "bands")
     if bands.count() <= FEW_BANDS:
         bands = F.broadcast(bands)
+    plain = 100 * F.col("measures.n_symbols") <= MAX_SYMBOL_PERCENT * F.col("measures.n_words")
     inside = F.col("loss").between(F.col("q1") - F.col("room"), F.col("q3") + F.col("room"))
     return scored.join(bands, "language", "left").withColumn(
-        "kept", ~_base_failed("measures") & F.coalesce(inside, F.lit(False)))
+        "kept", ~_base_failed("measures") & plain & F.coalesce(inside, F.lit(False)))
 
 
 def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:

@@ -221,11 +221,12 @@ def test_quality_tells_letters_of_any_script_apart(spark, monkeypatch):
     texts = [" ".join("".join(rng.choices(syllables, k=3)) for _ in range(120)) for _ in range(81)]
     # Made-up noise: half of the last text's letters give way to those eight code points further on.
     texts[80] = "".join(chr(ord(c) + 8 * rng.randint(0, 1)) if c != " " else c for c in texts[80])
+    texts.append(texts[0].replace(" ", " # ", 20))
     found = []
     for few in (quality.FEW_GRAMS, 100):
         monkeypatch.setattr(quality, "FEW_GRAMS", few)
         rows = quality.score_quality(docs(spark, texts)).orderBy("doc_id").collect()
-        assert [r.kept for r in rows] == [True] * 80 + [False] and not rows[80].base_failed
+        assert [r.kept for r in rows] == [True] * 80 + [False] * 2 and not rows[80].base_failed and not rows[81].base_failed
         found.append([r.perplexity for r in rows])
     assert np.allclose(*found, rtol=1e-5)
     assert sorted(r.doc_id for r in quality.good_documents(docs(spark, texts)).collect()) == list(range(80))
