@@ -15,12 +15,12 @@ per feature) reach the driver.
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -30,7 +30,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.ml.trees import Forest, Growth, fit_forest
+from pregao.ml.trees import Forest, Growth, fit_forest, matrix
+from pregao.operators.sampling import row_hash
 from pregao.storage import Stages
 
 
@@ -202,17 +203,23 @@ def fit_svm(train: DataFrame, n_features: int, penalty: float = 1.0, components:
 
 # ---- Exact k nearest neighbours -----------------------------------------------------
 
+#: Points that a cell should have, and how many cells there are at most.
+CELL_POINTS, CELLS = 2048, 2048
+#: Queries that a cell is compared to in one task, and the distances worked out at once.
+TASK_QUERIES, AT_ONCE = 50_000, 1 << 20
+NEIGHBOUR = "_n_ticker", "_n_period_end", "_n_label"
+
+
 @dataclass
 class NearestNeighbours:
     train: DataFrame
     n_features: int
     k: int = 5
-    projections: int = 3
     seed: int = 1
     stages: Stages | None = None
 
     def buy_probability(self, test: DataFrame):
-        top = knn_join(test, self.train, self.n_features, self.k, self.projections, self.seed, self.stages)
+        top = knn_join(test, self.train, self.n_features, self.k, self.seed, self.stages)
         share = top.groupBy("ticker", "period_end").agg(F.avg("_n_label").alias("_p"))
         scored = test.join(share, ["ticker", "period_end"], "left")
         return scored, F.coalesce(F.col("_p"), F.lit(0.0))
@@ -222,64 +229,90 @@ def fit_knn(train: DataFrame, n_features: int, k: int = 5, stages: Stages | None
     return NearestNeighbours(train, n_features, k, stages=stages)
 
 
-def knn_join(queries: DataFrame, points: DataFrame, n_features: int, k: int = 5, projections: int = 3,
-             seed: int = 1, stages: Stages | None = None, radius: float = 0.5) -> DataFrame:
+def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``x`` to every row of ``y``, but for rounding."""
+    return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T), 0)
+
+
+def _nearest_in_cell(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest ``points`` of each query that are no farther than its ``limit``."""
+    points = points.sort_by([(name, "ascending") for name in NEIGHBOUR[:2]])
+    x, y, limit = matrix(queries), matrix(points, "p"), queries.column("limit").to_numpy()
+    slack = 1e-10 * ((x * x).sum(1) + (y * y).sum(1).max(initial=0))
+    found, step = [], max(1, AT_ONCE // max(len(y), 1))
+    for start in range(0, len(x) if len(y) else 0, step):
+        part = slice(start, start + step)
+        squares, most = _squares(x[part], y), limit[part] ** 2
+        if len(y) > k:
+            most = np.minimum(most, np.partition(squares, k - 1, axis=1)[:, k - 1])
+        query, point = np.nonzero(squares <= (most + 2 * slack[part])[:, None])
+        away = np.sqrt(sum((x[start + query, j] - y[point, j]) ** 2 for j in range(x.shape[1])))
+        order = np.lexsort((point, away, query))
+        query, point, away = query[order], point[order], away[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((start + query[first], point[first], away[first]))
+    query, point, away = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    near = queries.select(["ticker", "period_end"]).take(query)
+    for name in NEIGHBOUR:
+        near = near.append_column(name, points.column(name).take(point))
+    return near.append_column("_d", pa.array(away))
+
+
+def knn_join(queries: DataFrame, points: DataFrame, n_features: int, k: int = 5, seed: int = 1, stages: Stages | None = None) -> DataFrame:
     """Exact ``k`` nearest ``points`` of every query by Euclidean distance.
 
-    Ties at the k-th distance go to the smaller ``(ticker, period_end)``.
-    Distances along a few random unit directions never exceed the true
-    distance, so with a search radius ``r`` all neighbours within ``r`` share
-    a grid cell of width ``r`` or an adjacent one in the projected space.  Each
-    pass joins queries to points on those cells, keeps the pairs within
-    ``r``, and settles every query that has ``k`` of them; the rest repeat
-    with twice the radius.  Every pass is an equi-join on cell ids.
+    Ties at the k-th distance go to the smaller ``(ticker, period_end)``.  Each
+    point is in the cell of the nearest of some centres, which are points drawn at
+    random.  A query is first compared to a cell near it, which limits how far its
+    neighbours are.  A cell whose centre is farther away than that limit and the
+    cell's own reach holds none of them, so only the others are compared after that.
     """
     stages = stages or Stages(queries.sparkSession, "knn")
-    rng = np.random.default_rng(seed)
-    dirs = rng.normal(size=(projections, n_features))
-    dirs /= np.linalg.norm(dirs, axis=1, keepdims=True)
-    xq, xp = vector_to_array("features"), vector_to_array("_n_features")
-
-    def proj(x, i):
-        return sum((x[j] * F.lit(float(dirs[i, j])) for j in range(n_features)), F.lit(0.0))
-
-    pts = points.select(F.col("ticker").alias("_n_ticker"), F.col("period_end").alias("_n_period_end"),
-                        F.col("features").alias("_n_features"), F.col("label").alias("_n_label"))
-    pts = pts.select("*", *[proj(xp, i).alias(f"_np{i}") for i in range(projections)])
-    pending = queries.select("ticker", "period_end", "features")
-    pending = stages.keep(pending.select("*", *[proj(xq, i).alias(f"_qp{i}") for i in range(projections)]),
-                          "knn_queries")
-    n_points = points.count()
+    kinds = {f.name: f.dataType.simpleString() for f in queries.schema}
+    keys = f"ticker {kinds['ticker']}, period_end {kinds['period_end']}"
+    near = f"{keys}, _n_ticker {kinds['ticker']}, _n_period_end {kinds['period_end']}, _n_label double, _d double"
+    known = points.select(F.col("ticker").alias("_n_ticker"), F.col("period_end").alias("_n_period_end"), F.col("label").alias("_n_label"), vector_to_array("features").alias("p"))
+    n_points, salts = known.count(), max(1, math.ceil(queries.count() / TASK_QUERIES))
     if not n_points:
-        return pending.select("ticker", "period_end", F.lit("").alias("_n_ticker"), F.col("period_end").alias("_n_period_end"),
-                              F.lit(0.0).alias("_n_label"), F.lit(0.0).alias("_d")).limit(0)
-    results = []
-    r = radius
-    offsets = list(itertools.product((-1, 0, 1), repeat=projections))
-    while True:
-        cells_p = pts.select("*", *[F.floor(F.col(f"_np{i}") / r).alias(f"_c{i}") for i in range(projections)])
-        probe = pending.select("*", F.explode(F.array(*[
-            F.struct(*[(F.floor(F.col(f"_qp{i}") / r) + off[i]).alias(f"_c{i}") for i in range(projections)])
-            for off in offsets])).alias("_cell")).select("*", *[F.col(f"_cell._c{i}").alias(f"_c{i}")
-                                                                for i in range(projections)]).drop("_cell")
-        dist = F.sqrt(F.aggregate(F.zip_with(xq, xp, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                                  lambda acc, v: acc + v))
-        pairs = probe.join(cells_p, [f"_c{i}" for i in range(projections)]).select(
-            "ticker", "period_end", "_n_ticker", "_n_period_end", "_n_label", dist.alias("_d")).filter(
-            F.col("_d") <= r)
-        w = Window.partitionBy("ticker", "period_end").orderBy("_d", "_n_ticker", "_n_period_end")
-        ranked = pairs.select("*", F.row_number().over(w).alias("_rn"), F.count("*").over(
-            Window.partitionBy("ticker", "period_end")).alias("_found"))
-        ranked = stages.keep(ranked.filter(F.col("_rn") <= k), f"knn_r{r:g}")
-        settled = ranked.filter((F.col("_found") >= k) | (F.lit(n_points) <= F.col("_found")))
-        results.append(settled.select("ticker", "period_end", "_n_ticker", "_n_period_end", "_n_label", "_d"))
-        pending = pending.join(settled.select("ticker", "period_end").distinct(), ["ticker", "period_end"],
-                               "left_anti")
-        pending = stages.keep(pending, f"knn_pending_r{r:g}")
-        if pending.limit(1).count() == 0:
-            break
-        r *= 2
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return out
+        return queries.sparkSession.createDataFrame([], near)
+    drawn = known.orderBy(row_hash(seed, NEIGHBOUR[:2])).limit(min(CELLS, math.ceil(n_points / CELL_POINTS))).select("p").collect()
+    centres = np.array([r.p for r in drawn]).reshape(len(drawn), n_features)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            squares = _squares(matrix(batch, "p"), centres)
+            yield pa.record_batch([*batch.columns, pa.array(squares.argmin(1)), pa.array(np.sqrt(squares.min(1)))], [*batch.schema.names, "cell", "away"])
+
+    placed = stages.keep(known.mapInArrow(place, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in known.schema)}, cell long, away double"), "knn_points")
+    sizes, reach = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for cell, size, farthest in placed.groupBy("cell").agg(F.count(F.lit(1)), F.max("away")).collect():
+        sizes[cell], reach[cell] = size, farthest
+    parts = -(-sizes // (2 * CELL_POINTS))
+    part = F.pmod(F.xxhash64(*NEIGHBOUR[:2]), F.array(*map(F.lit, parts.tolist()))[F.col("cell").cast("int")])
+    cells = placed.select(*NEIGHBOUR, "p", "cell", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+
+    def compared(rows: DataFrame, first: bool) -> DataFrame:
+        def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, limit = matrix(batch), batch.column("limit").to_numpy()
+                away = np.sqrt(_squares(x, centres))
+                if first:
+                    query, cell = np.arange(len(x)), np.where(sizes >= k, away, np.inf).argmin(1)
+                    part = np.zeros(len(x), np.int64)
+                else:
+                    slack = 1e-4 * (1 + np.abs(x).max(axis=1, initial=0))
+                    query, cell = np.nonzero((away - reach <= (limit + slack)[:, None]) & (sizes > 0))
+                    part = np.arange(parts[cell].sum()) - np.repeat(np.cumsum(parts[cell]) - parts[cell], parts[cell])
+                    query, cell = np.repeat(query, parts[cell]), np.repeat(cell, parts[cell])
+                yield pa.record_batch([*batch.take(pa.array(query)).columns, pa.array(cell), pa.array(part)], [*batch.schema.names, "cell", "part"])
+
+        probes = rows.mapInArrow(reached, f"{keys}, x array<double>, limit double, salt int, cell long, part long")
+        group = ["cell", "part", "salt"]
+        return probes.groupBy(*group).cogroup(cells.groupBy(*group)).applyInArrow(lambda q, p: _nearest_in_cell(q, p, k), near)
+
+    asked = queries.select("ticker", "period_end", vector_to_array("features").alias("x"), F.lit(math.inf).alias("limit"),
+                           F.pmod(F.xxhash64("ticker", "period_end"), F.lit(salts)).cast("int").alias("salt"))
+    limits = compared(asked, True).groupBy("ticker", "period_end").agg(F.max("_d").alias("found"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    asked = asked.join(limits, ["ticker", "period_end"], "left").select("ticker", "period_end", "x", F.coalesce("found", "limit").alias("limit"), "salt")
+    place_of = F.row_number().over(Window.partitionBy("ticker", "period_end").orderBy("_d", "_n_ticker", "_n_period_end"))
+    return compared(stages.keep(asked, "knn_limits"), False).withColumn("_rn", place_of).where(F.col("_rn") <= k).drop("_rn")

@@ -242,9 +242,11 @@ def _random_splits(columns: np.ndarray, weights: np.ndarray, order: np.ndarray,
     return feature, threshold, 2 * best
 
 
-def matrix(rows: pa.Table) -> np.ndarray:
-    """The features ``x`` of some rows."""
-    return rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+def matrix(rows: pa.Table | pa.RecordBatch, column: str = "x") -> np.ndarray:
+    """The features of some rows."""
+    lists = rows.column(column)
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1 if len(rows) else 0)
 
 
 def _branches(sampled: DataFrame, growth: Growth) -> DataFrame:

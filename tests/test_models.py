@@ -60,6 +60,19 @@ def test_nearest_neighbours_equal_brute_force(rows):
         assert got[r.ticker] == pytest.approx(labels[nearest].mean())
 
 
+def test_nearest_neighbours_in_many_cells(rows, monkeypatch):
+    for name, value in (("CELL_POINTS", 4), ("TASK_QUERIES", 30)):
+        monkeypatch.setattr(classifiers, name, value)
+    # Copies of one point fill a cell that has to be split.
+    same = F.array(*(F.lit(0.5) for _ in range(P)))
+    points = rows.where("fold > 0").withColumn("features", F.when(F.col("fold") == 3, array_to_vector(same)).otherwise(F.col("features")))
+    found = classifiers.knn_join(rows.where("fold = 0"), points, P).collect()
+    known = [(r.ticker, r.features.toArray()) for r in points.collect()]
+    for r in rows.where("fold = 0").collect():
+        away = sorted((float(np.sqrt(((x - np.array(r.x)) ** 2).sum())), ticker) for ticker, x in known)[:5]
+        assert sorted((n["_d"], n["_n_ticker"]) for n in found if n.ticker == r.ticker) == [(pytest.approx(d), t) for d, t in away]
+
+
 def test_nearest_neighbours_of_nothing(rows):
     scored = classifiers.predict(classifiers.fit_knn(rows.where("false"), P), rows.where("fold = 0"))
     assert {r.predicted for r in scored.collect()} == {0}
