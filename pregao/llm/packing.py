@@ -48,9 +48,12 @@ class Shard:
     def __init__(self, texts: list[np.ndarray]):
         self.texts = texts
         sizes = np.array([len(t) for t in texts])
-        tokens = np.concatenate(texts).astype(np.int64)
-        pairs, counts = np.unique(tokens * len(texts) + np.repeat(np.arange(len(texts)), sizes), return_counts=True)
-        token, text = np.divmod(pairs, len(texts))
+        tokens = np.concatenate(texts)
+        # Small numbers sort faster.
+        kind = np.uint32 if (int(tokens.max()) + 1) * len(texts) <= 1 << 32 else np.int64
+        pairs = tokens.astype(kind) * kind(len(texts)) + np.repeat(np.arange(len(texts), dtype=kind), sizes)
+        pairs, counts = np.unique(pairs, return_counts=True)
+        token, text = (part.astype(np.int64) for part in np.divmod(pairs, kind(len(texts))))
         self.starts = np.searchsorted(token, np.arange(int(tokens.max()) + 2))
         spread = np.diff(self.starts)
         worth = np.log(np.maximum((len(texts) - spread + 0.5) / (spread + 0.5), 1))

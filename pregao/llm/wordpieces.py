@@ -1,29 +1,33 @@
-"""Token ids of texts for a vocabulary of merges within words, many words at a time.
+"""Token ids of texts for a vocabulary of merges within words, many texts at a time.
 
 The tokenizer file holds a byte-level vocabulary with word ends, for texts in
-lower case whose white space is dropped.  Words not seen before are encoded
-together: each step applies, in every word at once, its earliest merge.
+lower case whose white space is dropped.  Texts are cut into words as one array
+of characters, and each different word is looked up once.  Words not seen before
+are encoded together: each step applies, in every word at once, its earliest merge.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import unicodedata
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: Words whose ids a worker remembers; it starts afresh beyond this number.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 #: Characters of texts whose words are encoded together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 21
 NONE = np.iinfo(np.int32).max
 EMPTY = np.uint64((1 << 64) - 1)
 WORD_END = "</w>"
-#: Small accented letters; texts without other signs beyond ASCII are cut by a quicker expression.
-WESTERN = "\xdf-\xf6\xf8-\xff"
+#: What a word is.  The endings after an apostrophe have one or two letters.
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SHORT, LONG = [*map(ord, "stmd")], [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")]
+#: Kinds of characters, by the group that matches.
+KIND = regex.compile(r"(\p{L})|(\p{N})|(\s)|.", regex.DOTALL)
+LETTER, NUMBER, SPACE, UNKNOWN = 1, 2, 3, 4
 
 
 def byte_letters() -> list[str]:
@@ -40,12 +44,9 @@ class WordPieces:
         spec = json.loads(definition)
         model, cut = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
-        if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or kinds != ["NFC", "Replace", "Lowercase"]:
+        if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or kinds != ["NFC", "Replace", "Lowercase"] or cut["pattern"]["Regex"] != WORD:
             raise ValueError("expected a word-end vocabulary of merges over lower-case texts")
-        pattern = cut["pattern"]["Regex"]
-        self.words = regex.compile(pattern)
-        self.western = re.compile(f"[\\x00-\\x7f{WESTERN}]*")
-        self.western_words = re.compile(pattern.replace("\\p{L}", f"a-z{WESTERN}").replace("\\p{N}", "0-9"), re.ASCII)
+        self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
         vocabulary = model["vocab"]
         letters = byte_letters()
         self.inner = np.array([vocabulary[c] for c in letters], np.int32)
@@ -53,7 +54,7 @@ class WordPieces:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int32)
         self._place_pairs(np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in merges], np.uint64))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _place_pairs(self, pairs: np.ndarray) -> None:
         """Puts each pair in the first free slot from the one its hash names."""
@@ -87,9 +88,11 @@ class WordPieces:
             waiting = tuple(w[(held != wanted) & (held != EMPTY)] for w in waiting)
         return ranks
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Adds the ids of ``words`` to those known."""
-        coded = [w.encode("utf-8", "replace") for w in words]
+    def _encode_words(self, words: np.ndarray) -> None:
+        """Adds the ids of ``words``, given in UTF-32, to those known."""
+        # No word holds a line's end.
+        joined = b"\n\0\0\0".join(words.tolist()).decode("utf-32-le", "surrogatepass")
+        coded = joined.encode("utf-8", "replace").split(b"\n") if len(words) else []
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         order = np.argsort(sizes, kind="stable")
         bounds = np.flatnonzero(np.diff(sizes[order])) + 1
@@ -100,7 +103,7 @@ class WordPieces:
                 symbols[:, -1] = self.final[points[:, -1]]
                 self._merge(words, rows, symbols)
 
-    def _merge(self, words: list[str], rows: np.ndarray, symbols: np.ndarray) -> None:
+    def _merge(self, words: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> None:
         ranks = self._rank(symbols[:, :-1], symbols[:, 1:])
         while True:
             width = symbols.shape[1]
@@ -108,8 +111,8 @@ class WordPieces:
             rank = ranks[np.arange(len(rows)), best] if width > 1 else np.full(len(rows), NONE)
             done = rank == NONE
             if done.any():
-                packed, size = symbols[done].astype("<u4").tobytes(), 4 * width
-                self.known.update((words[r], packed[k * size:(k + 1) * size]) for k, r in enumerate(rows[done]))
+                packed = np.ascontiguousarray(symbols[done].astype("<u4")).view(f"V{4 * width}").ravel()
+                self.known.update(zip(words[rows[done]].tolist(), packed.tolist(), strict=True))
                 go = ~done
                 rows, symbols, ranks, best, rank = rows[go], symbols[go], ranks[go], best[go], rank[go]
             if not len(rows):
@@ -124,13 +127,45 @@ class WordPieces:
             has = best < width - 2
             ranks[line[has], best[has]] = self._rank(symbols[line[has], best[has]], symbols[line[has], best[has] + 1])
 
-    def cut(self, text: str) -> list[str]:
-        """The words of a text in lower case, which never hold white space."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        text = text.lower()
-        quick = text.isascii() or self.western.fullmatch(text)
-        return (self.western_words if quick else self.words).findall(text)
+    def cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of some texts in lower case, in UTF-32, and how many each text has."""
+        lower = [(t if t.isascii() else unicodedata.normalize("NFC", t).replace("Σ", "σ")).lower() + "\n" for t in texts]
+        points = np.frombuffer("".join(lower).encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds = self.kinds[points]
+        if (kinds == UNKNOWN).any():
+            new = np.unique(points[kinds == UNKNOWN])
+            self.kinds[new] = [KIND.match(chr(p)).lastindex or 0 for p in new]
+            kinds = self.kinds[points]
+        held = kinds != SPACE
+        starts = held.copy()
+        starts[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == NUMBER)
+
+        quotes = np.flatnonzero(starts & (points == ord("'")))
+        quotes = quotes[kinds[quotes + 1] == LETTER]
+        first, second = points[quotes + 1].astype(np.int64), points[quotes + 2].astype(np.int64)
+        size = np.where(np.isin(first, SHORT), 1, 2 * np.isin(first << 32 | second, LONG))
+        quotes, size = quotes[size > 0], size[size > 0]
+        starts[quotes + 1] = False
+        starts[quotes + 1 + size] |= kinds[quotes + 1 + size] == LETTER
+
+        starts = np.flatnonzero(starts)
+        counts = np.diff(np.searchsorted(starts, np.cumsum([len(t) for t in lower])), prepend=0)
+        offsets = 4 * np.append(np.cumsum(held)[starts] - 1, np.count_nonzero(held)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(points[held])]), counts
+
+    def _encode_together(self, texts: list[str]) -> list[np.ndarray]:
+        words, counts = self.cut(texts)
+        words = words.dictionary_encode()
+        distinct, which = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._encode_words(distinct[[w not in self.known for w in distinct.tolist()]])
+        found = [self.known[w] for w in distinct.tolist()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
+        return np.split(ids, ends[np.cumsum(counts)[:-1]])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, without special ones; a null text has none."""
@@ -140,10 +175,6 @@ class WordPieces:
             while end < len(texts) and (end == start or size + len(texts[end] or "") <= TOGETHER):
                 size += len(texts[end] or "")
                 end += 1
-            cut = [self.cut(t or "") for t in texts[start:end]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self._encode_words([*set(chain.from_iterable(cut)).difference(self.known)])
-            encoded += [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+            encoded += self._encode_together([t or "" for t in texts[start:end]])
             start = end
         return encoded

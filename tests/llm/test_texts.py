@@ -61,6 +61,21 @@ def test_word_ids_equal_the_library():
         assert [i.tolist() for i in WordPieces(file.read()).encode(texts)] == [e.ids for e in want]
 
 
+def test_each_different_word_is_looked_up_once():
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, word):
+            self.reads += 1
+            return super().__getitem__(word)
+
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = WordPieces(file.read())
+    encoder.known = Counted()
+    ids = encoder.encode(["the river's bank " * 500, "the bank, the river"])
+    assert len(ids[0]) == 500 * len(encoder.encode(["the river's bank"])[0]) and encoder.known.reads <= 10
+
+
 def test_packing_holds_every_token_once(spark):
     texts = ODD + mixed(["river ", "stone ", "cloud, ", "12 ", "green "], 300) + ["long " * 5000]
     rows = packing.pack_related(docs(spark, texts).coalesce(2), WORDS, window=256).toPandas()
